@@ -9,13 +9,19 @@ command line with ``python -m rxledger <job> <folder>``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .catalog import Sources
-from .operators import cleanse
+from .model import LOAD_ORDER
+from .operators import cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
-from .plans import reports
+from .plans import etl, reports
+from .session import run_dir
 from .sources.raw import typed_claims
+from .sources.warehouse import Warehouse
 
 
 # ------------------------------------------------------------------ sources
@@ -58,8 +64,6 @@ def clean_dispensing(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed claims counted by status."""
-    from pyspark.sql import functions as F
-
     claims = Sources(spark, folder).clean("claims")
     return claims.groupBy("claim_status").agg(F.count("*").alias("claim_count")).orderBy("claim_status")
 
@@ -233,3 +237,168 @@ def claims_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_checks_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return dash.quality_checks_by_month(_wide(Sources(spark, folder)))
+
+
+# ------------------------------------------------------- quarantine and feed
+
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row cleansing drops, with its reason, written to a quarantine table."""
+    src = Sources(spark, folder)
+    out = None
+    for table in cleanse.REJECT_LABELS:
+        part = cleanse.rejected_rows(src.raw(table), src.staged(table), table)
+        out = part if out is None else out.unionByName(part)
+    path = f"{run_dir(spark, 'quarantine')}/rejected_rows"
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_claims_report(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_claims_report(Sources(spark, folder).raw("claims"))
+
+
+def claim_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.claim_resubmissions(Sources(spark, folder).raw("claims"))
+
+
+def denial_rate_by_payer_and_drug(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.denial_rate_by_payer_and_drug(Sources(spark, folder).clean("claims"))
+
+
+def fulfilment_lags(spark: SparkSession, folder: str) -> DataFrame:
+    return dispensing.fulfilment_lags(Sources(spark, folder).clean("dispensing_events"))
+
+
+def dispensing_from_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return dispensing.dispensing_from_claims(Sources(spark, folder).clean("claims"))
+
+
+# ---------------------------------------------------------------- integrity
+
+def _checked(src: Sources) -> dict[str, DataFrame]:
+    """Cleansed tables with the raw text of their numerically bounded columns."""
+    return {t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}
+
+
+def _delta_audit(src: Sources) -> DataFrame:
+    _, audit = history.audited_upsert(
+        history.stamp(src.clean("claims"), history.ts(T0), history.ts(T0)), src.clean("claims_delta"),
+        "claim_id", history.ts(AS_OF), CHANGED_BY, LAST_LOG_ID,
+    )
+    return audit
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.not_null_violations(_checked(Sources(spark, folder)))
+
+
+def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.duplicate_key_violations(_checked(Sources(spark, folder)))
+
+
+def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return integrity.check_rule_violations({**_checked(src), "audit_log": _delta_audit(src)})
+
+
+def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.type_bound_violations(_checked(Sources(spark, folder)))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.orphan_references(_checked(Sources(spark, folder)))
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return integrity.integrity_report({**_checked(src), "audit_log": _delta_audit(src)})
+
+
+def integrity_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Offending rows with the constraint each breaks, written to their own table."""
+    src = Sources(spark, folder)
+    rows = integrity.violation_rows({**_checked(src), "audit_log": _delta_audit(src)})
+    path = f"{run_dir(spark, 'integrity')}/violation_rows"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.load_gate(integrity.integrity_report(_checked(Sources(spark, folder))))
+
+
+# ------------------------------------------------------ warehouse and history
+
+# Load parameters of the registered jobs: the stored claims are taken as loaded
+# at T0, the adjustment batch applied at AS_OF.
+T0 = datetime(2025, 1, 1, 0, 0, 0)
+AS_OF = datetime(2025, 4, 1, 0, 0, 0)
+CHANGED_BY = "etl"
+LAST_LOG_ID = 0
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, run_dir(spark, purpose))
+
+
+def etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the six raw tables into an empty warehouse; stops at the first refused table."""
+    src = Sources(spark, folder)
+    return etl.run_load(spark, {t: src.raw(t) for t in LOAD_ORDER}, _warehouse(spark, "warehouse"), AS_OF)
+
+
+def etl_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops a load while payers are half-written, then reruns all six tables."""
+    src = Sources(spark, folder)
+    raw = {t: src.raw(t) for t in LOAD_ORDER}
+    return etl.rerun_after_stop(spark, raw, _warehouse(spark, "warehouse"), "payers", T0, AS_OF)
+
+
+def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return etl.roundtrip(spark, src.clean_all(), _warehouse(spark, "warehouse"), T0)
+
+
+def claims_delta_merge(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    merged, _ = etl.delta_merge(
+        _warehouse(spark, "warehouse"), src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, LAST_LOG_ID
+    )
+    return merged
+
+
+def claims_delta_audit(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    _, audit = etl.delta_merge(
+        _warehouse(spark, "warehouse"), src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, LAST_LOG_ID
+    )
+    return audit
+
+
+def claims_delete_with_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletes every Reversed claim with a DELETE audit row, unless an event refers to one."""
+    src = Sources(spark, folder)
+    claims = src.clean("claims")
+    ids = claims.where(F.col("claim_status") == "Reversed").select("claim_id")
+    return etl.delete_claims(
+        _warehouse(spark, "warehouse"), claims, src.clean("dispensing_events"), ids, AS_OF, CHANGED_BY, LAST_LOG_ID
+    )
+
+
+def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
+    """Claims rebuilt from the audit log (initial load at T0, adjustments at AS_OF) as of ``at``."""
+    src = Sources(spark, folder)
+    initial = history.insert_audit(
+        history.stamp(src.clean("claims"), history.ts(T0), history.ts(T0)), "claim_id", history.ts(T0), CHANGED_BY, LAST_LOG_ID
+    )
+    wh = _warehouse(spark, "warehouse")
+    wh.write("audit_log", initial, mode="append")
+    first_max = int(wh.read("audit_log").agg(F.max("log_id")).first()[0] or LAST_LOG_ID)
+    _, audit = etl.delta_merge(
+        wh, src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, first_max
+    )
+    return history.replay(wh.read("audit_log"), history.ts(at))
+
+
+def claims_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.backfill_by_day(spark, Sources(spark, folder).raw("claims"), _warehouse(spark, "backfill"))
