@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .catalog import Sources
-from .model import LOAD_ORDER
-from .operators import cleanse, dispensing, feed, history, integrity
+from .model import LOAD_ORDER, TABLES
+from .operators import approx, cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
-from .plans import etl, reports
+from .plans import etl, reports, risk, suites
+from .sources import exports
 from .session import run_dir
 from .sources.raw import typed_claims
 from .sources.warehouse import Warehouse
+from .streaming import feeds
 
 
 # ------------------------------------------------------------------ sources
@@ -402,3 +404,90 @@ def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> Data
 
 def claims_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return etl.backfill_by_day(spark, Sources(spark, folder).raw("claims"), _warehouse(spark, "backfill"))
+
+
+# ----------------------------------------------------------------- exports
+
+def warehouse_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each cleansed table as a CSV folder with header; counts the rows read back."""
+    src = Sources(spark, folder)
+    root = run_dir(spark, "csv_export")
+    out = []
+    for table in LOAD_ORDER:
+        path = f"{root}/{table}"
+        exports.write_csv(src.clean(table), path)
+        out.append((table, exports.read_csv_text(spark, path, TABLES[table]).count()))
+    return spark.createDataFrame(out, "table_name string, rows_written bigint")
+
+
+def warehouse_jdbc_export(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Upserts each cleansed table into a database table of the same name.
+
+    Without ``url`` the database is an in-memory Derby database inside this
+    process, which only a local session (driver and executors in one JVM) sees.
+    """
+    import uuid
+
+    src = Sources(spark, folder)
+    db = exports.Database(spark, url or f"jdbc:derby:memory:rxledger_{uuid.uuid4().hex};create=true")
+    out = [(t, db.upsert(src.clean(t), t, TABLES[t].key)) for t in LOAD_ORDER]
+    return spark.createDataFrame(out, "table_name string, rows_sent bigint")
+
+
+# ------------------------------------------------------- sketches and models
+
+def approx_distinct_patients_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return approx.approx_distinct_patients_by_month(s.clean("claims"), s.clean("drugs"))
+
+
+def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(Sources(spark, folder).clean("dispensing_events"))
+
+
+def approx_top_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_drugs(Sources(spark, folder).clean("claims"))
+
+
+def denial_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.denial_risk_scores(_wide(Sources(spark, folder)))
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return risk.late_delivery_risk(s.clean("dispensing_events"), s.clean("claims"), s.clean("drugs"))
+
+
+# ------------------------------------------------------------------ suites
+
+def report_suite_run(spark: SparkSession, folder: str) -> DataFrame:
+    return suites.report_suite_run(spark, Sources(spark, folder).clean_all(), _warehouse(spark, "reports"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return suites.dashboard_refresh(spark, Sources(spark, folder).clean_all(), _warehouse(spark, "dashboard"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_run(spark: SparkSession, purpose: str) -> tuple[Warehouse, str]:
+    root = run_dir(spark, purpose)
+    return Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint"
+
+
+def claims_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the claims feed into a claims table, latest valid line per claim winning."""
+    wh, checkpoint = _stream_run(spark, "claims_stream")
+    return feeds.ingest_claims(spark, feeds.feed_stream(spark, folder, "claims"), wh, checkpoint)
+
+
+def claims_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly arrival counts of claim lines, computed on the claims stream."""
+    wh, checkpoint = _stream_run(spark, "claims_arrivals")
+    return feeds.monitor_arrivals(spark, feeds.feed_stream(spark, folder, "claims"), wh, checkpoint)
+
+
+def dispensing_sla_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily delivery performance per method, computed on the dispensing stream."""
+    wh, checkpoint = _stream_run(spark, "dispensing_sla")
+    return feeds.dispensing_sla(spark, feeds.feed_stream(spark, folder, "dispensing_events"), wh, checkpoint)
