@@ -18,6 +18,11 @@ NA_TOKENS = (
 
 # Characters with the Unicode White_Space property, as a Java regex class body.
 WHITE_SPACE_CLASS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# The same characters as a plain string, for trimming without a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Plain decimal text: optional sign, digits, optional point followed by digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -45,7 +50,7 @@ def null_markers(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space (``str.strip`` semantics)."""
-    return F.regexp_replace(col(c), f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def upper_strip(c: str | Column) -> Column:
@@ -81,17 +86,17 @@ def truncated_int(c: str | Column, default: int | None, dtype: str = "smallint")
     value outside ``dtype`` gives null.
     """
     c = col(c)
-    whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    parsed = F.when(c.rlike(PLAIN_DECIMAL), whole.try_cast(dtype))
+    # Once the text is known to be a plain decimal, its integer part is everything before the point.
+    whole = F.substring_index(c, ".", 1).try_cast(dtype)
     if default is None:
-        return parsed
-    return F.when(c.rlike(PLAIN_DECIMAL), parsed).otherwise(F.lit(default).cast(dtype))
+        return F.when(c.rlike(PLAIN_DECIMAL), whole)
+    return F.when(c.rlike(PLAIN_DECIMAL), whole).otherwise(F.lit(default).cast(dtype))
 
 
 def whole_number(c: str | Column, pattern: str = WHOLE_NUMBER, dtype: str = "smallint") -> Column:
     """The integer for whole-number text (``47`` or ``47.0``), else null."""
     c = col(c)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast(dtype))
+    return F.when(c.rlike(pattern), F.substring_index(c, ".", 1).try_cast(dtype))
 
 
 def iso_date_or_null(c: str | Column) -> Column:

@@ -20,7 +20,7 @@ from .operators import approx, cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
 from .plans import etl, reports, risk, suites
 from .sources import exports
-from .session import run_dir
+from .session import materialize, run_dir
 from .sources.raw import typed_claims
 from .sources.warehouse import Warehouse
 from .streaming import feeds
@@ -278,8 +278,13 @@ def dispensing_from_claims(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- integrity
 
 def _checked(src: Sources) -> dict[str, DataFrame]:
-    """Cleansed tables with the raw text of their numerically bounded columns."""
-    return {t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}
+    """Cleansed tables with the raw text of their numerically bounded columns.
+
+    Each table feeds a dozen or more checks, so it is computed once and stored
+    below the session's shared folder; every check then scans the stored rows
+    instead of repeating the cleansing.
+    """
+    return {t: materialize(src.staged(t).where(F.col(cleanse.REJECT).isNull()), f"checked/{t}") for t in LOAD_ORDER}
 
 
 def _delta_audit(src: Sources) -> DataFrame:

@@ -12,17 +12,17 @@ of numerically bounded columns, and ``_reject``). ``kept`` keeps the rows
 without a label, ``issue_counts`` counts the labels, and ``rejected_rows``
 lists every dropped raw row with its reason, duplicates included.
 
-Keep-first is an aggregation (``min`` of a struct led by the file-order
-columns), not a window: Spark combines rows map-side before the shuffle, so
-even a key that holds a large share of all rows reaches the reducer as one row
-per input split.
+Keep-first is ``row_number() == 1`` over the key in file order. Spark plans it
+with a partial group limit before the shuffle, so even a key that holds a large
+share of all rows reaches its reducer as one row per input split, and columns
+that no caller reads are pruned from the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
@@ -49,15 +49,18 @@ REJECT_LABELS = {
 
 # ---------------------------------------------------------------- generic steps
 
-def keep_first(df: DataFrame, key: str, order: Sequence[str] = ORDER) -> DataFrame:
+def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
     """One row per ``key`` (all null keys are one key): the first in ``order``.
 
     Rows that tie on ``order`` are copies of one delivered line, so which copy
-    survives does not matter.
+    survives does not matter. ``row_number() == 1`` lets the optimizer insert a
+    partial group limit before the shuffle (each input split sends at most one
+    row per key, so a hot key cannot flood one reducer) and still prune the
+    columns a caller never reads down to the scan.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(key).agg(first).select(*[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in df.columns])
+    keys = [key] if isinstance(key, str) else list(key)
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    return df.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_failing(rules: Sequence[tuple[str, Column]]) -> Column:

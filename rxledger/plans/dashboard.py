@@ -262,10 +262,12 @@ def refill_histogram(dispensing: DataFrame, max_bins: int = 10) -> DataFrame:
     by the optimizer); the bin counts are an ordinary partial aggregation.
     """
     values = dispensing.where(F.col("refill_number").isNotNull()).select(F.col("refill_number").cast("int").alias("v"))
-    lo = values.agg(F.min("v")).scalar()
-    hi = values.agg(F.max("v")).scalar()
-    width = F.ceil((hi - lo + 1) / F.lit(max_bins)).cast("int")
     per_value = values.groupBy("v").agg(F.count("*").alias("n"))
+    # The bounds read the per-value counts (one row per distinct refill number), the same
+    # subtree the bins read, so Spark computes it once and reuses the exchange.
+    lo = per_value.agg(F.min("v")).scalar()
+    hi = per_value.agg(F.max("v")).scalar()
+    width = F.ceil((hi - lo + 1) / F.lit(max_bins)).cast("int")
     start = (lo + F.floor((F.col("v") - lo) / width) * width).cast("int")
     return (
         per_value.groupBy(start.alias("bin_start"))

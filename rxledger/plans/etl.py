@@ -213,8 +213,7 @@ def backfill_by_day(
             break
         chunk = raw_claims.where(day_col.between(step[0], step[-1]) & F.col("claim_id").isNotNull())
         chunk = chunk.withColumn("_day", day_col)
-        first = cleanse.keep_first(chunk.withColumn("_k", F.struct("claim_id", "_day")).drop("claim_id"), "_k")
-        first = first.withColumn("claim_id", F.col("_k.claim_id")).withColumn("_day", F.col("_k._day")).drop("_k")
+        first = cleanse.keep_first(chunk, ["claim_id", "_day"])
         # The cleanser keeps ``received_at`` when present; it carries the batch day through.
         parsed = cleanse.parse_rows(first.withColumn("received_at", F.col("_day").cast("timestamp_ntz")), "claims")
         survived = parsed.where(F.col(cleanse.REJECT).isNull()).withColumn("_day", F.to_date("received_at"))

@@ -54,3 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/rxledger/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Writes ``df`` as Parquet to a fresh folder below the shared folder and reads it back.
+
+    Cuts the lineage of a DataFrame that many later steps read, so they scan
+    stored rows instead of recomputing it, and a lost executor only costs the
+    re-read of stored files.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
