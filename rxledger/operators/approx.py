@@ -1,7 +1,9 @@
 """Approximate aggregates for fast screens over very large claim volumes.
 
 * distinct patients use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, whose sketches merge map-side;
+  relative standard deviation, whose sketches merge map-side; groups whose
+  estimate is small (where a single register collision would already be a
+  several-percent error) are recounted exactly from their own rows only;
 * delivery-day quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``) with rank error 1/accuracy;
 * heavy-hitter drugs are counted per drug with a partial (map-side)
@@ -15,13 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_patients_by_month(claims: DataFrame, drugs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    joined = claims.join(drugs.select("drug_id", "therapy_area"), "drug_id")
-    return (
-        joined.groupBy(F.trunc("service_date", "month").alias("month"), "therapy_area")
-        .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"))
-        .orderBy(F.col("month").asc_nulls_last(), F.col("therapy_area").asc_nulls_last())
+def approx_distinct_patients_by_month(
+    claims: DataFrame, drugs: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct patients per service month and therapy area (null area its own group)."""
+    keys = ["month", "therapy_area"]
+    joined = claims.join(drugs.select("drug_id", "therapy_area"), "drug_id").select(
+        F.trunc("service_date", "month").alias("month"), "therapy_area", "patient_id"
+    )
+    sketched = joined.groupBy(*keys).agg(F.approx_count_distinct("patient_id", rsd).alias("_est"))
+    small = sketched.where(F.col("_est") < exact_below).select(*keys)
+    same_group = [joined[k].eqNullSafe(small[k]) for k in keys]
+    exact = (
+        joined.join(small, same_group, "left_semi")
+        .groupBy(*keys).agg(F.count_distinct("patient_id").alias("_exact"))
+    )
+    merged = sketched.join(exact, [sketched[k].eqNullSafe(exact[k]) for k in keys], "left").select(
+        *[sketched[k] for k in keys], F.coalesce(exact["_exact"], sketched["_est"]).cast("double").alias("patients_estimate")
     )
+    return merged.orderBy(F.col("month").asc_nulls_last(), F.col("therapy_area").asc_nulls_last())
 
 
 def approx_delivery_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
