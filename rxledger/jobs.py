@@ -496,3 +496,16 @@ def dispensing_sla_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily delivery performance per method, computed on the dispensing stream."""
     wh, checkpoint = _stream_run(spark, "dispensing_sla")
     return feeds.dispensing_sla(spark, feeds.feed_stream(spark, folder, "dispensing_events"), wh, checkpoint)
+
+
+# ------------------------------------------------------------ added reports
+
+def prescriber_npi_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """NPIs shared by several cleansed prescribers, listing who holds each."""
+    return integrity.npi_conflicts(Sources(spark, folder).clean("prescribers"))
+
+
+def payer_denial_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly claims and denial rate per payer."""
+    s = Sources(spark, folder)
+    return reports.payer_denial_trend(s.clean("claims"), s.clean("payers"))

@@ -207,3 +207,18 @@ def load_gate(report: DataFrame, tables: list[str] | tuple[str, ...] = LOAD_ORDE
     )
     order = F.create_map(*[F.lit(x) for i, t in enumerate(tables) for x in (t, i)])
     return per_table.withColumn("accepted", F.col("violations") == 0).orderBy(order[F.col("table_name")])
+
+
+def npi_conflicts(prescribers: DataFrame) -> DataFrame:
+    """NPIs held by more than one prescriber, with the prescribers holding each, for correction at the source.
+
+    The repeated NPIs are found with a grouped count (partial aggregation);
+    only the prescribers holding one of them are then gathered per NPI.
+    """
+    repeated = _repeated_values(prescribers, "npi").select("npi")
+    holders = prescribers.join(repeated, "npi", "left_semi")
+    return (
+        holders.groupBy("npi")
+        .agg(F.count("*").alias("prescribers"), F.sort_array(F.collect_list("prescriber_id")).alias("prescriber_ids"))
+        .orderBy("npi")
+    )

@@ -234,3 +234,14 @@ def warehouse_quality_checks(claims: DataFrame, events: DataFrame, patients: Dat
         long = rows if long is None else long.unionByName(rows)
     rank = F.create_map(*[F.lit(x) for kv in order.items() for x in kv])
     return long.orderBy(rank[F.col("check_name")]).select("check_name", "issue_count")
+
+
+def payer_denial_trend(claims: DataFrame, payers: DataFrame) -> DataFrame:
+    """Claims and denial rate per payer and service month, to see when a payer's denials rose."""
+    return (
+        claims.join(payers.select("payer_id", "payer_name"), "payer_id")
+        .groupBy("payer_id", "payer_name", F.trunc("service_date", "month").alias("month"))
+        .agg(F.count("*").alias("total_claims"), count_status(DENIED).alias("denied_claims"))
+        .withColumn("denial_rate_pct", pct("denied_claims", "total_claims"))
+        .orderBy(F.col("payer_id").asc_nulls_last(), F.col("month").asc_nulls_last())
+    )
