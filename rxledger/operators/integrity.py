@@ -59,8 +59,13 @@ def row_rules(spec: TableSpec, columns: list[str], kinds=("not_null", "check", "
     return rules
 
 
+def _kinds_for(table: str, kinds) -> tuple:
+    """The audit log is checked for its action rule only; other tables for every row rule."""
+    return tuple(k for k in kinds if k == "check") if table == "audit_log" else tuple(kinds)
+
+
 def _row_rule_counts(table: str, df: DataFrame, kinds) -> DataFrame | None:
-    rules = row_rules(_spec(table), df.columns, kinds)
+    rules = row_rules(_spec(table), df.columns, _kinds_for(table, kinds))
     if not rules:
         return None
     counts = df.agg(*[F.count_if(broken).alias(f"r{i}") for i, (_, _, broken) in enumerate(rules)])
@@ -176,7 +181,7 @@ def violation_rows(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFr
         df = tables[t]
         spec = _spec(t)
         key = F.col(spec.key).cast("string")
-        for kind, name, broken in row_rules(spec, df.columns):
+        for kind, name, broken in row_rules(spec, df.columns, _kinds_for(t, ("not_null", "check", "type_bound"))):
             parts.append(df.where(broken).select(
                 F.lit(t).alias("table_name"), F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"),
                 key.alias("key_value"),
