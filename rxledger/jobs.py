@@ -20,7 +20,7 @@ from .operators import approx, cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
 from .plans import etl, reports, risk, suites
 from .sources import exports
-from .session import materialize, run_dir
+from .session import materialize_all, run_dir
 from .sources.raw import typed_claims
 from .sources.warehouse import Warehouse
 from .streaming import feeds
@@ -284,7 +284,7 @@ def _checked(src: Sources) -> dict[str, DataFrame]:
     below the session's shared folder; every check then scans the stored rows
     instead of repeating the cleansing.
     """
-    return {t: materialize(src.staged(t).where(F.col(cleanse.REJECT).isNull()), f"checked/{t}") for t in LOAD_ORDER}
+    return materialize_all({t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}, "checked")
 
 
 def _delta_audit(src: Sources) -> DataFrame:
@@ -401,9 +401,7 @@ def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> Data
     wh = _warehouse(spark, "warehouse")
     wh.write("audit_log", initial, mode="append")
     first_max = int(wh.read("audit_log").agg(F.max("log_id")).first()[0] or LAST_LOG_ID)
-    _, audit = etl.delta_merge(
-        wh, src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, first_max
-    )
+    etl.delta_merge(wh, src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, first_max)
     return history.replay(wh.read("audit_log"), history.ts(at))
 
 

@@ -258,21 +258,20 @@ def delivery_method_mix(dispensing: DataFrame) -> DataFrame:
 def refill_histogram(dispensing: DataFrame, max_bins: int = 10) -> DataFrame:
     """Equal-width integer bins of refill numbers from the smallest value; non-empty bins only.
 
-    The bounds are scalar subqueries (one global partial aggregate each, merged
-    by the optimizer); the bin counts are an ordinary partial aggregation.
+    Events are first counted per refill number (a partial aggregation); the
+    bounds are then a window over those per-value rows, of which there are at
+    most as many as distinct small integers, so its single partition stays small.
     """
     values = dispensing.where(F.col("refill_number").isNotNull()).select(F.col("refill_number").cast("int").alias("v"))
     per_value = values.groupBy("v").agg(F.count("*").alias("n"))
-    # The bounds read the per-value counts (one row per distinct refill number), the same
-    # subtree the bins read, so Spark computes it once and reuses the exchange.
-    lo = per_value.agg(F.min("v")).scalar()
-    hi = per_value.agg(F.max("v")).scalar()
-    width = F.ceil((hi - lo + 1) / F.lit(max_bins)).cast("int")
-    start = (lo + F.floor((F.col("v") - lo) / width) * width).cast("int")
+    everything = Window.partitionBy()
+    bounded = per_value.withColumns({"lo": F.min("v").over(everything), "hi": F.max("v").over(everything)})
+    width = F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(max_bins)).cast("int")
+    start = (F.col("lo") + F.floor((F.col("v") - F.col("lo")) / width) * width).cast("int")
     return (
-        per_value.groupBy(start.alias("bin_start"))
+        bounded.groupBy(start.alias("bin_start"), width.alias("_width"))
         .agg(F.sum("n").alias("count"))
-        .select("bin_start", (F.col("bin_start") + width - 1).cast("int").alias("bin_end"), "count")
+        .select("bin_start", (F.col("bin_start") + F.col("_width") - 1).cast("int").alias("bin_end"), "count")
         .orderBy("bin_start")
     )
 

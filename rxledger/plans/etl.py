@@ -59,6 +59,14 @@ def load_table(
     """Cleansed batch → upsert → validate → commit; returns (status, rows loaded)."""
     spec = TABLES[table]
     at = history.ts(as_of)
+    staged = staged.persist()
+    try:
+        return _load_staged(wh, table, spec, staged, loaded, at, changed_by, stop_before_commit)
+    finally:
+        staged.unpersist()
+
+
+def _load_staged(wh, table, spec, staged, loaded, at, changed_by, stop_before_commit):
     batch = cleanse.kept(staged, table)
     checked = staged.where(F.col(cleanse.REJECT).isNull())
     current = wh.read(table, spec.stored_schema)
@@ -151,11 +159,18 @@ def delta_merge(
     wh: Warehouse, target: DataFrame, batch: DataFrame, t0: datetime, as_of: datetime, changed_by: str,
     last_id: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Upserts the cleansed adjustment batch over stored claims; commits claims and audit together."""
+    """Upserts the cleansed adjustment batch over stored claims; commits claims and audit together.
+
+    Both inputs are persisted while the two versions are written, so each is
+    cleansed once; a lost executor recomputes its share from the lineage.
+    """
+    target, batch = target.persist(), batch.persist()
     stored = history.stamp(target, history.ts(t0), history.ts(t0))
     merged, audit = history.audited_upsert(stored, batch, "claim_id", history.ts(as_of), changed_by, last_id)
     claims_version = wh.stage("claims", merged)
     audit_version = wh.stage("audit_log", audit)
+    target.unpersist()
+    batch.unpersist()
     wh.commit([
         ("claims", claims_version, "snapshot", wh.read_version("claims", claims_version).count()),
         ("audit_log", audit_version, "append", wh.read_version("audit_log", audit_version).count()),

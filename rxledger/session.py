@@ -66,3 +66,12 @@ def materialize(df, purpose: str):
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_all(frames: dict, purpose: str, parallel: int = 6) -> dict:
+    """``materialize`` for several independent DataFrames, submitted as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(materialize, df, f"{purpose}/{name}") for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -10,6 +10,10 @@ so they become visible together.
 
 Tables written in ``append`` mode (the audit and issue logs) are the union of
 all their committed parts; nothing already committed is ever rewritten.
+
+A ``Warehouse`` object is meant to be the only writer of its folder while it
+lives: it reads the commit log once and then keeps it current with its own
+commits.
 """
 
 from __future__ import annotations
@@ -36,13 +40,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     # ------------------------------------------------------------ commit log
     def commits(self) -> list:
-        try:
-            return sorted(self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect(), key=lambda r: r.seq)
-        except AnalysisException:
-            return []
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(rows, key=lambda r: r.seq)
+        return list(self._log)
 
     def _next_seq(self) -> int:
         rows = self.commits()
@@ -53,7 +61,9 @@ class Warehouse:
         seq = self._next_seq()
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(seq + i, t, v, m, n, now, note) for i, (t, v, m, n) in enumerate(entries)]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        frame = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log = self.commits() + frame.collect()
 
     # ---------------------------------------------------------------- tables
     def stage(self, table: str, df: DataFrame) -> str:
