@@ -42,9 +42,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The marker list as one SQL list, so a column's marker test is a single expression.
+_NA_LIST = ", ".join(_sql_text(t) for t in NA_TOKENS)
+
+
 def null_markers(c: str | Column) -> Column:
     """The text, or null when it is exactly one of the missing-value markers."""
-    c = col(c)
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN CAST({name} AS STRING) IN ({_NA_LIST}) THEN NULL ELSE CAST({name} AS STRING) END")
     return F.when(~c.isin(*NA_TOKENS), c)
 
 

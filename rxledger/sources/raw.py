@@ -30,7 +30,7 @@ def bind_raw(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select a raw table's columns by name in declared order, with null markers applied."""
     df = normalize_headers(df)
     ingest = ["source_file", "line_no"] + (["received_at"] if spec.feed and "received_at" in df.columns else [])
-    data = [null_markers(F.col(c).cast("string")).alias(c) for c in spec.raw_columns]
+    data = [null_markers(c).alias(c) for c in spec.raw_columns]
     return df.select(*data, *[F.col(c) for c in ingest])
 
 
