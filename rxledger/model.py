@@ -66,6 +66,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     timestamps: tuple[str, ...] = ()
     feed: bool = False
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def column_names(self) -> list[str]:
@@ -117,6 +118,7 @@ DRUGS = TableSpec(
         ("drugs_formulary_tier_check", lambda: F.col("formulary_tier").between(1, 5)),
     ),
     timestamps=("created_at",),
+    defaults={"formulary_tier": 4, "requires_prior_auth": True, "is_cold_chain": False},
 )
 
 PRESCRIBERS = TableSpec(
@@ -127,6 +129,7 @@ PRESCRIBERS = TableSpec(
     required=("prescriber_id", "npi", "specialty", "state"),
     unique=(("prescribers_pkey", "prescriber_id"), ("prescribers_npi_key", "npi")),
     lengths={"prescriber_id": 10, "npi": 10, "specialty": 80, "state": 2},
+    defaults={"is_active": True},
 )
 
 PATIENTS = TableSpec(
@@ -147,6 +150,7 @@ PATIENTS = TableSpec(
         ("patients_insurance_type_check", _in("insurance_type", INSURANCE_TYPES)),
     ),
     timestamps=("created_at",),
+    defaults={"is_active": True},
 )
 
 CLAIM_COLUMNS = (
@@ -189,6 +193,7 @@ CLAIMS = TableSpec(
     ),
     timestamps=("created_at", "updated_at"),
     feed=True,
+    defaults={"paid_amount_usd": 0, "patient_copay_usd": 0},
 )
 
 DISPENSING = TableSpec(
@@ -215,6 +220,7 @@ DISPENSING = TableSpec(
     foreign_keys=(ForeignKey("dispensing_events_claim_id_fkey", "claim_id", "claims", "claim_id"),),
     timestamps=("created_at",),
     feed=True,
+    defaults={"refill_number": 0},
 )
 
 AUDIT_COLUMNS = (
@@ -231,6 +237,7 @@ AUDIT_LOG = TableSpec(
     unique=(("audit_log_pkey", "log_id"),),
     lengths={"table_name": 50, "record_id": 20, "action": 10, "changed_by": 50},
     checks=(("audit_log_action_check", _in("action", AUDIT_ACTIONS)),),
+    defaults={"changed_by": "current_user", "changed_at": "now"},
 )
 
 TABLES: dict[str, TableSpec] = {

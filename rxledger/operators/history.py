@@ -51,6 +51,29 @@ def stamp(df: DataFrame, created: Column | None, updated: Column | None = None)
     return df.withColumns(cols)
 
 
+def apply_defaults(df: DataFrame, spec, as_of: Column, changed_by: str | None = None) -> DataFrame:
+    """Adds the declared columns an insert omits, with their defaults; present columns (nulls too) stay.
+
+    Load timestamps default to ``as_of``; the audit log's user defaults to
+    ``changed_by`` (or the session user) and its time to ``as_of``.
+    """
+    types = dict(spec.columns) | {c: T.TimestampNTZType() for c in spec.timestamps}
+    absent = {}
+    for c, dtype in types.items():
+        if c in df.columns:
+            continue
+        if c in spec.timestamps or spec.defaults.get(c) == "now":
+            absent[c] = as_of.cast(dtype)
+        elif spec.defaults.get(c) == "current_user":
+            absent[c] = (F.lit(changed_by) if changed_by is not None else F.current_user()).cast(dtype)
+        elif c in spec.defaults:
+            absent[c] = F.lit(spec.defaults[c]).cast(dtype)
+        else:
+            absent[c] = F.lit(None).cast(dtype)
+    ordered = [c for c in types] + [c for c in df.columns if c not in types]
+    return df.withColumns(absent).select(*ordered)
+
+
 def merge_join(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Target and batch side by side on ``key`` (null-safe), with presence markers.
 

@@ -141,10 +141,7 @@ def roundtrip(spark: SparkSession, cleaned: dict[str, DataFrame], wh: Warehouse,
     out = []
     for table in LOAD_ORDER:
         spec = TABLES[table]
-        stored = cleaned[table].select(
-            *[F.col(c).cast(t) for c, t in spec.columns],
-            *[at.alias(c) for c in spec.timestamps],
-        )
+        stored = history.apply_defaults(cleaned[table].select(*[F.col(c).cast(t) for c, t in spec.columns]), spec, at)
         wh.write(table, stored)
         back = wh.read(table).select(*spec.column_names)
         expected = cleaned[table].select(*spec.column_names)

@@ -181,3 +181,14 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     for result in (whole, resumed):
         got = {r.claim_id: (str(r.paid_amount_usd), r.first_loaded, r.last_loaded) for r in result.collect()}
         assert got == expect
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from rxledger.model import AUDIT_LOG, DRUGS
+
+    partial = spark.createDataFrame([("DRG1", "Brand", None)], "drug_id string, brand_name string, is_cold_chain boolean")
+    row = history.apply_defaults(partial, DRUGS, history.ts(T0)).first()
+    assert (row.formulary_tier, row.requires_prior_auth, row.is_cold_chain, row.created_at, row.generic_name) == (4, True, None, T0, None)
+    audit = spark.createDataFrame([(1, "claims", "CLM1", "INSERT")], "log_id long, table_name string, record_id string, action string")
+    log = history.apply_defaults(audit, AUDIT_LOG, history.ts(AS_OF), "loader").first()
+    assert (log.changed_by, log.changed_at, log.old_values) == ("loader", AS_OF, None)

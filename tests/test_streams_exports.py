@@ -107,6 +107,7 @@ def test_csv_export_round_trips(spark, scratch):
         {"dispense_id": "D1", "pharmacist_notes": 'Said "call first",\nthen left — Zürich'},
         {"dispense_id": "D2", "pharmacist_notes": None, "delivery_date": None},
         {"dispense_id": "D3", "pharmacist_notes": ""},
+        {"dispense_id": "D4", "delivery_method": " Home Delivery ", "pharmacist_notes": "\tindented"},
     ])
     path = f"{scratch}/dispensing_events"
     exports.write_csv(events, path)
@@ -161,3 +162,26 @@ def test_csv_reader_numbers_lines_in_file_order(spark, scratch):
 
 def test_raw_builder_keeps_text(spark):
     assert raw_text(spark, "payers", [{"payer_name": "NA"}]).first().payer_name == "NA"
+
+
+def test_csv_line_numbers_span_scan_splits(spark, scratch):
+    from rxledger.sources.raw import read_csv_extract
+
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    # Made-up delivered files, large enough to be read in several splits each.
+    for f in range(2):
+        with open(f"{folder}/payers_{f}.csv", "w", encoding="utf-8") as out:
+            out.write("payer_id,payer_name,payer_type\n")
+            for i in range(1, 3001):
+                out.write(f"P{f}_{i:05d},Plan number {i} with a longer name to fill bytes,Commercial\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+        df = read_csv_extract(spark, folder, "payers", multiline=False)
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 6000
+    assert all(r.payer_id == f"P{r.source_file[7]}_{r.line_no:05d}" for r in rows)
