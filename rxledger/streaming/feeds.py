@@ -10,14 +10,18 @@ do not depend on where a stream was stopped.
 
 * ``ingest_claims`` keeps, per claim, the cleansed columns of its last valid
   line in arrival order (``received_at``, then ``source_file``, ``line_no``);
-  a batch's lines are reduced per claim with ``max_by`` (partial aggregation)
-  before they meet the stored table.
+  a batch's lines are reduced per claim with ``max_by`` (partial aggregation).
+
+Each job stores what a micro-batch contributes as an appended part (so a
+batch costs what its own rows cost, not what the stored table holds) and
+compacts the parts into a snapshot every few batches; readers reduce the
+snapshot and the parts after it.
 * ``monitor_arrivals`` counts lines, invalid statuses and late lines per hour
   of arrival. Repeated deliveries of a line are dropped by streaming
   deduplication within the watermark; each batch's counts are added to the
   stored hours, and an hour is complete once the watermark has passed its end.
 * ``dispensing_sla`` keeps the first arriving line of each dispense id, drops
-  events reported 31 or more days after dispensing, and maintains per
+  events reported 31 or more days after dispensing, and derives per
   (dispense date, method) counts; a day is final once arrivals have moved 31
   days past it, since no later line can still count for it.
 """
@@ -31,7 +35,7 @@ from pyspark.sql import types as T
 from ..functions.measures import pct
 from ..functions.text import iso_date_or_null, strip
 from ..model import CLAIM_STATUSES, CLAIMS, DISPENSING
-from ..operators import cleanse, history
+from ..operators import cleanse
 from ..sources.raw import bind_raw
 from ..sources.warehouse import Warehouse
 
@@ -66,38 +70,55 @@ INGEST_SCHEMA = T.StructType(
 )
 
 
-def ingest_claims(spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_stream") -> DataFrame:
-    """Upserts each micro-batch of raw claim lines into ``table``; latest valid line per claim wins."""
+def _latest_per_claim(rows: DataFrame) -> DataFrame:
+    """One row per claim: the one with the latest arrival (grouped ``max_by``, combined map-side)."""
+    at = F.struct(F.col("last_received_at"), F.col("_source_file"), F.col("_line_no"))
+    others = [c for c in INGEST_SCHEMA.fieldNames() if c != "claim_id"]
+    return rows.groupBy("claim_id").agg(F.max_by(F.struct(*[F.col(c) for c in others]), at).alias("_row")).select(
+        "claim_id", *[F.col(f"_row.{c}").alias(c) for c in others]
+    )
+
+
+def current_claims(wh: Warehouse, table: str = "claims_stream") -> DataFrame:
+    """The ingested claims table: the latest snapshot and the batch parts appended after it, reduced."""
+    return _latest_per_claim(wh.read(table, INGEST_SCHEMA)).select(*INGEST_SCHEMA.fieldNames())
+
+
+def ingest_claims(
+    spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_stream",
+    compact_every: int = 16,
+) -> DataFrame:
+    """Upserts each micro-batch of raw claim lines into ``table``; latest valid line per claim wins.
+
+    A micro-batch writes only its own claims (one row each, its latest line) as
+    an appended part, so its cost follows the batch, not the table. Every
+    ``compact_every`` parts the snapshot and parts are reduced into a new
+    snapshot. Readers reduce the snapshot and the parts after it, so the
+    latest line in arrival order wins whichever part holds it.
+    """
     parsed = cleanse.parse_rows(lines, "claims")
-    valid = parsed.where(F.col(cleanse.REJECT).isNull() & F.col("claim_id").isNotNull())
+    valid = parsed.where(F.col(cleanse.REJECT).isNull() & F.col("claim_id").isNotNull()).select(
+        *INGEST_COLUMNS, F.col("received_at").alias("last_received_at"), F.col("source_file").alias("_source_file"),
+        F.col("line_no").alias("_line_no"),
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
         if tag in _applied_batches(wh, table):
             return
-        order = F.struct(*[F.col(c) for c in ARRIVAL])
-        latest = batch.groupBy("claim_id").agg(
-            F.max_by(F.struct(*[F.col(c) for c in INGEST_COLUMNS if c != "claim_id"]), order).alias("_row"),
-            F.max(order).alias("_at"),
-        ).select(
-            "claim_id", *[F.col(f"_row.{c}").alias(c) for c in INGEST_COLUMNS if c != "claim_id"],
-            F.col("_at.received_at").alias("last_received_at"), F.col("_at.source_file").alias("_source_file"),
-            F.col("_at.line_no").alias("_line_no"),
-        )
-        current = wh.read(table, INGEST_SCHEMA)
-        joined = history.merge_join(current, latest, "claim_id")
-        t_at = F.struct(F.col("t_last_received_at"), F.col("t__source_file"), F.col("t__line_no"))
-        b_at = F.struct(F.col("b_last_received_at"), F.col("b__source_file"), F.col("b__line_no"))
-        newer = F.col(history.IN_BATCH) & (~F.col(history.IN_TARGET) | (b_at > t_at))
-        merged = joined.select(*[
-            F.col(c) if c == "claim_id" else F.when(newer, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-            for c in INGEST_SCHEMA.fieldNames()
-        ])
-        version = wh.stage(table, merged)
-        wh.commit([(table, version, "snapshot", wh.read_version(table, version).count())], note=tag)
+        latest = _latest_per_claim(batch).select(*INGEST_SCHEMA.fieldNames())
+        parts = len(wh.versions(table))
+        if parts >= compact_every:
+            merged = current_claims(wh, table).unionByName(latest)
+            version = wh.stage(table, _latest_per_claim(merged).select(*INGEST_SCHEMA.fieldNames()))
+            mode = "snapshot"
+        else:
+            version = wh.stage(table, latest)
+            mode = "append"
+        wh.commit([(table, version, mode, wh.read_version(table, version).count())], note=tag)
 
     _run(valid, apply, checkpoint)
-    return wh.read(table, INGEST_SCHEMA).select(*INGEST_COLUMNS, "last_received_at")
+    return current_claims(wh, table).select(*INGEST_COLUMNS, "last_received_at")
 
 
 # ---------------------------------------------------------- arrival monitor
@@ -110,9 +131,13 @@ MONITOR_SCHEMA = T.StructType([
 
 def monitor_arrivals(
     spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_arrivals",
-    late_after_days: int = 30, dedup_delay: str = "7 days",
+    late_after_days: int = 30, dedup_delay: str = "7 days", compact_every: int = 16,
 ) -> DataFrame:
-    """Hourly arrival counts, kept current as the stream runs."""
+    """Hourly arrival counts, kept current as the stream runs.
+
+    Each micro-batch appends its own per-hour counts; every ``compact_every``
+    parts they are summed into a snapshot, and readers sum what is stored.
+    """
     event_time = F.col("received_at").cast("timestamp")
     distinct = (
         lines.withColumn("_event_time", event_time)
@@ -131,15 +156,21 @@ def monitor_arrivals(
             F.count("*").alias("lines"), F.count_if(invalid).alias("invalid_status_lines"),
             F.count_if(late).alias("late_lines"),
         )
-        current = wh.read(table, MONITOR_SCHEMA)
-        summed = current.unionByName(counts).groupBy("window_start").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "invalid_status_lines", "late_lines")]
-        )
-        version = wh.stage(table, summed)
-        wh.commit([(table, version, "snapshot", wh.read_version(table, version).count())], note=tag)
+        if len(wh.versions(table)) >= compact_every:
+            version, mode = wh.stage(table, _hour_totals(wh.read(table, MONITOR_SCHEMA).unionByName(counts))), "snapshot"
+        else:
+            version, mode = wh.stage(table, counts), "append"
+        wh.commit([(table, version, mode, wh.read_version(table, version).count())], note=tag)
 
     _run(distinct.drop("_event_time"), apply, checkpoint)
-    return wh.read(table, MONITOR_SCHEMA).orderBy("window_start")
+    return _hour_totals(wh.read(table, MONITOR_SCHEMA)).orderBy("window_start")
+
+
+def _hour_totals(parts: DataFrame) -> DataFrame:
+    """Per hour, the sum of the counts that the micro-batches appended."""
+    return parts.groupBy("window_start").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "invalid_status_lines", "late_lines")]
+    )
 
 
 # ------------------------------------------------------------ dispensing SLA
@@ -150,57 +181,56 @@ SLA_EVENT_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
 ])
-SLA_SCHEMA = T.StructType([
-    T.StructField("dispense_date", T.DateType()), T.StructField("delivery_method", T.StringType()),
-    T.StructField("events", T.LongType()), T.StructField("late_deliveries", T.LongType()),
-    T.StructField("late_rate_pct", T.DoubleType()), T.StructField("is_final", T.BooleanType()),
-])
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per dispense id: its earliest arriving line (grouped ``min_by``, combined map-side)."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL])
+    others = [c for c in SLA_EVENT_SCHEMA.fieldNames() if c != "dispense_id"]
+    return events.groupBy("dispense_id").agg(F.min_by(F.struct(*[F.col(c) for c in others]), order).alias("_e")).select(
+        "dispense_id", *[F.col(f"_e.{c}").alias(c) for c in others]
+    )
+
+
+def daily_sla(events: DataFrame, report_within_days: int = 31, late_after_days: int = 7) -> DataFrame:
+    """Per (dispense date, method) over first arrivals reported in time, with a final flag per day."""
+    horizon = events.agg(F.max("received_at")).scalar()
+    due = F.date_add("dispense_date", report_within_days).cast("timestamp_ntz")
+    on_time = events.where(F.col("dispense_date").isNotNull() & (F.col("received_at") < due))
+    return on_time.groupBy("dispense_date", "delivery_method").agg(
+        F.count("*").alias("events"), F.count_if(F.col("days_to_deliver") > late_after_days).alias("late_deliveries")
+    ).select(
+        "dispense_date", "delivery_method", "events", "late_deliveries",
+        pct("late_deliveries", "events").alias("late_rate_pct"),
+        (F.date_add("dispense_date", report_within_days).cast("timestamp_ntz") <= horizon).alias("is_final"),
+    )
 
 
 def dispensing_sla(
     spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "dispensing_sla",
-    report_within_days: int = 31, late_after_days: int = 7,
+    report_within_days: int = 31, late_after_days: int = 7, compact_every: int = 16,
 ) -> DataFrame:
-    """Daily delivery performance per method over the first arriving line of each event."""
+    """Daily delivery performance per method over the first arriving line of each event.
+
+    Each micro-batch appends the first arrival of every dispense id it holds;
+    every ``compact_every`` parts the stored arrivals are reduced to one per id.
+    The daily table is derived from the reduced arrivals: a day is final once
+    arrivals have moved ``report_within_days`` past it.
+    """
     parsed = cleanse.parse_rows(lines, "dispensing_events").where(F.col("dispense_id").isNotNull())
     events_table = f"{table}_events"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        if tag in _applied_batches(wh, table):
+        if tag in _applied_batches(wh, events_table):
             return
-        order = F.struct(*[F.col(c) for c in ARRIVAL])
-        firsts = batch.groupBy("dispense_id").agg(
-            F.min_by(F.struct(*[F.col(c) for c in SLA_EVENT_SCHEMA.fieldNames() if c != "dispense_id"]), order).alias("_e")
-        ).select("dispense_id", *[F.col(f"_e.{c}").alias(c) for c in SLA_EVENT_SCHEMA.fieldNames() if c != "dispense_id"])
-        current = wh.read(events_table, SLA_EVENT_SCHEMA)
-        joined = history.merge_join(current, firsts, "dispense_id")
-        t_at = F.struct(*[F.col(f"t_{c}") for c in ARRIVAL])
-        b_at = F.struct(*[F.col(f"b_{c}") for c in ARRIVAL])
-        earlier = F.col(history.IN_BATCH) & (~F.col(history.IN_TARGET) | (b_at < t_at))
-        events = joined.select(*[
-            F.col(c) if c == "dispense_id" else F.when(earlier, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-            for c in SLA_EVENT_SCHEMA.fieldNames()
-        ])
-        ev_version = wh.stage(events_table, events)
-        stored = wh.read_version(events_table, ev_version)
-        horizon = stored.agg(F.max("received_at")).scalar()
-        on_time = stored.where(
-            F.col("dispense_date").isNotNull()
-            & (F.col("received_at") < F.date_add("dispense_date", report_within_days).cast("timestamp_ntz"))
-        )
-        daily = on_time.groupBy("dispense_date", "delivery_method").agg(
-            F.count("*").alias("events"), F.count_if(F.col("days_to_deliver") > late_after_days).alias("late_deliveries")
-        ).select(
-            "dispense_date", "delivery_method", "events", "late_deliveries",
-            pct("late_deliveries", "events").alias("late_rate_pct"),
-            (F.date_add("dispense_date", report_within_days).cast("timestamp_ntz") <= horizon).alias("is_final"),
-        )
-        version = wh.stage(table, daily)
-        wh.commit([
-            (events_table, ev_version, "snapshot", stored.count()),
-            (table, version, "snapshot", wh.read_version(table, version).count()),
-        ], note=tag)
+        firsts = _first_arrivals(batch.select(*SLA_EVENT_SCHEMA.fieldNames()))
+        if len(wh.versions(events_table)) >= compact_every:
+            stored = wh.read(events_table, SLA_EVENT_SCHEMA).unionByName(firsts)
+            version, mode = wh.stage(events_table, _first_arrivals(stored)), "snapshot"
+        else:
+            version, mode = wh.stage(events_table, firsts), "append"
+        wh.commit([(events_table, version, mode, wh.read_version(events_table, version).count())], note=tag)
 
     _run(parsed, apply, checkpoint)
-    return wh.read(table, SLA_SCHEMA).drop("is_final").orderBy("dispense_date", F.col("delivery_method").asc_nulls_last())
+    events = _first_arrivals(wh.read(events_table, SLA_EVENT_SCHEMA))
+    daily = daily_sla(events, report_within_days, late_after_days)
+    return daily.drop("is_final").orderBy("dispense_date", F.col("delivery_method").asc_nulls_last())

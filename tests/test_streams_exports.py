@@ -7,6 +7,8 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def _batch_latest(spark, folder):
     return parsed.withColumn("_r", F.row_number().over(last)).where("_r = 1").select(*CLAIMS.column_names, F.col("received_at").alias("last_received_at"))
 
 
-def test_claims_stream_restart_equals_batch(spark, odd_dir, scratch):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_claims_stream_restart_equals_batch(spark, odd_dir, scratch, compact_every):
     feed_dir = f"{scratch}/feed"
     os.makedirs(feed_dir)
     years, staging = _split_feed(spark, odd_dir, "claims", scratch)
@@ -51,10 +54,15 @@ def test_claims_stream_restart_equals_batch(spark, odd_dir, scratch):
     half = len(years) // 2
     for y in years[:half]:
         _land(staging, y, feed_dir, "claims")
-    feeds.ingest_claims(spark, feeds.feed_stream(spark, feed_dir, "claims", glob="claims_*.parquet", max_files=1), wh, checkpoint)
+    def run():
+        lines = feeds.feed_stream(spark, feed_dir, "claims", glob="claims_*.parquet", max_files=1)
+        return feeds.ingest_claims(spark, lines, wh, checkpoint, compact_every=compact_every)
+
+    run()
     for y in years[half:]:
         _land(staging, y, feed_dir, "claims")
-    result = feeds.ingest_claims(spark, feeds.feed_stream(spark, feed_dir, "claims", glob="claims_*.parquet", max_files=1), wh, checkpoint)
+    result = run()
+    assert any(r.mode == "snapshot" for r in wh.commits()) == (compact_every < len(years))
     expected = _batch_latest(spark, odd_dir)
     assert result.count() == expected.count()
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
