@@ -199,17 +199,27 @@ def delete_claims(
 BACKFILL_EXTRA = (("first_loaded", T.DateType()), ("last_loaded", T.DateType()))
 
 
+def _backfill_reduce(parts: DataFrame, columns: list[str]) -> DataFrame:
+    """Per claim: the row of its latest loaded day, its earliest and latest loaded day."""
+    return parts.groupBy("claim_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns if c != "claim_id"]), F.col("last_loaded")).alias("_row"),
+        F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"),
+    ).select("claim_id", *[F.col(f"_row.{c}").alias(c) for c in columns if c != "claim_id"], "first_loaded", "last_loaded")
+
+
 def backfill_by_day(
     spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, days_per_step: int = 366,
-    max_steps: int | None = None,
+    max_steps: int | None = None, compact_every: int = 16,
 ) -> DataFrame:
     """Applies the raw feed one delivery day at a time, oldest first, each day upserted over the last.
 
     Days are processed ``days_per_step`` at a time: within a step each claim's
     latest surviving day wins, which is what applying those days one after the
-    other gives. After each step the new table version and the last applied day
-    are committed together, so a restart resumes after that day. ``max_steps``
-    stops early (to exercise restarts).
+    other gives. A step appends only its own claims (their latest row and the
+    first and last day they survived); the table is the reduction of the parts,
+    in which a claim's latest day wins wholesale, and every ``compact_every``
+    parts are reduced into a snapshot. The last applied day is committed with
+    each step's part, so a restart resumes after it. ``max_steps`` stops early.
     """
     columns = [c for c, _ in TABLES["claims"].columns]
     schema = T.StructType(TABLES["claims"].schema.fields + [T.StructField(c, t) for c, t in BACKFILL_EXTRA])
@@ -229,22 +239,17 @@ def backfill_by_day(
         # The cleanser keeps ``received_at`` when present; it carries the batch day through.
         parsed = cleanse.parse_rows(first.withColumn("received_at", F.col("_day").cast("timestamp_ntz")), "claims")
         survived = parsed.where(F.col(cleanse.REJECT).isNull()).withColumn("_day", F.to_date("received_at"))
-        latest = survived.groupBy("claim_id").agg(
-            F.max_by(F.struct(*columns), F.col("_day")).alias("_row"),
-            F.min("_day").alias("first_loaded"), F.max("_day").alias("last_loaded"),
-        ).select(*[F.col(f"_row.{c}").alias(c) for c in columns if c != "claim_id"], "claim_id", "first_loaded", "last_loaded")
-        current = wh.read("claims_backfill", schema)
-        joined = history.merge_join(current, latest.select(*schema.fieldNames()), "claim_id")
-        merged = joined.select(*[
-            F.col("claim_id") if c == "claim_id"
-            else F.coalesce(F.col("t_first_loaded"), F.col("b_first_loaded")).alias(c) if c == "first_loaded"
-            else F.when(F.col(history.IN_BATCH), F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-            for c in schema.fieldNames()
-        ])
-        version = wh.stage("claims_backfill", merged)
+        part = _backfill_reduce(
+            survived.select(*columns, F.col("_day").alias("first_loaded"), F.col("_day").alias("last_loaded")), columns
+        )
+        if len(wh.versions("claims_backfill")) >= compact_every:
+            stored = wh.read("claims_backfill", schema).unionByName(part)
+            version, mode = wh.stage("claims_backfill", _backfill_reduce(stored, columns)), "snapshot"
+        else:
+            version, mode = wh.stage("claims_backfill", part), "append"
         rows = wh.read_version("claims_backfill", version).count()
         marker = wh.stage("backfill_progress", spark.createDataFrame([(step[-1],)], "last_day date"))
-        # State and progress become visible together, so a restart resumes after the last applied day.
-        wh.commit([("claims_backfill", version, "snapshot", rows), ("backfill_progress", marker, "append", 1)],
+        # The part and the progress become visible together, so a restart resumes after the last applied day.
+        wh.commit([("claims_backfill", version, mode, rows), ("backfill_progress", marker, "append", 1)],
                   note=step[-1].isoformat())
-    return wh.read("claims_backfill", schema)
+    return _backfill_reduce(wh.read("claims_backfill", schema), columns).select(*schema.fieldNames())

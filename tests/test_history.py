@@ -172,8 +172,8 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     ])
     whole = etl.backfill_by_day(spark, lines, Warehouse(spark, f"{scratch}/a"), days_per_step=1)
     wh = Warehouse(spark, f"{scratch}/b")
-    etl.backfill_by_day(spark, lines, wh, days_per_step=1, max_steps=2)
-    resumed = etl.backfill_by_day(spark, lines, wh, days_per_step=2)
+    etl.backfill_by_day(spark, lines, wh, days_per_step=1, max_steps=2, compact_every=1)
+    resumed = etl.backfill_by_day(spark, lines, wh, days_per_step=2, compact_every=1)
     expect = {
         "CLM000000001": ("2.00", dt.date(2023, 3, 1), dt.date(2023, 3, 2)),
         "CLM000000002": ("5.00", dt.date(2023, 3, 3), dt.date(2023, 3, 3)),
