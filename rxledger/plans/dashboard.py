@@ -77,11 +77,16 @@ def enriched_claims(
 
 
 def filter_options(wide: DataFrame) -> DataFrame:
-    """Selectable values per dimension, as text, ordered by dimension then value."""
-    years = wide.select(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value"))
-    areas = wide.select(F.lit("therapy_area").alias("dimension"), F.col("therapy_area").alias("value"))
-    types = wide.select(F.lit("payer_type").alias("dimension"), F.col("payer_type").alias("value"))
-    present = years.unionByName(areas).unionByName(types).where(F.col("value").isNotNull()).distinct()
+    """Selectable values per dimension, as text, ordered by dimension then value.
+
+    One pass over the wide view: the three columns are unpivoted to
+    (dimension, value) rows and deduplicated with a partial aggregation.
+    """
+    picked = wide.select(F.col("year").cast("string").alias("year"), "therapy_area", "payer_type")
+    present = (
+        picked.unpivot([], ["year", "therapy_area", "payer_type"], "dimension", "value")
+        .where(F.col("value").isNotNull()).distinct()
+    )
     statuses = wide.sparkSession.createDataFrame(
         [("claim_status", s) for s in DEFAULT_STATUSES], "dimension string, value string"
     )

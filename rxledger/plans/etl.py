@@ -135,18 +135,28 @@ def rerun_after_stop(
     return run_load(spark, raw, wh, rerun_as_of, changed_by, run_id="rerun")
 
 
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two frames hold the same rows as multisets, in one aggregation.
+
+    Rows of ``a`` count +1 and rows of ``b`` count -1; grouping on every column
+    (nulls group together) leaves a non-zero tally exactly where they differ.
+    """
+    tally = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    return tally.groupBy(*a.columns).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0).isEmpty()
+
+
 def roundtrip(spark: SparkSession, cleaned: dict[str, DataFrame], wh: Warehouse, loaded_at: datetime) -> DataFrame:
     """Resets the seven typed tables with the cleansed rows and checks what reads back."""
     at = history.ts(loaded_at)
     out = []
     for table in LOAD_ORDER:
         spec = TABLES[table]
-        stored = history.apply_defaults(cleaned[table].select(*[F.col(c).cast(t) for c, t in spec.columns]), spec, at)
-        wh.write(table, stored)
+        # The cleansed rows are written and then compared twice: persist them so they are cleansed once.
+        expected = cleaned[table].select(*[F.col(c).cast(t) for c, t in spec.columns]).persist()
+        wh.write(table, history.apply_defaults(expected, spec, at))
         back = wh.read(table).select(*spec.column_names)
-        expected = cleaned[table].select(*spec.column_names)
-        same = back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
-        out.append((table, back.count(), same))
+        out.append((table, wh.rows(table), same_multiset(back, expected)))
+        expected.unpersist()
     wh.write("audit_log", spark.createDataFrame([], AUDIT_SCHEMA))
     out.append(("audit_log", wh.read("audit_log").count(), True))
     return spark.createDataFrame(out, "table_name string, rows_stored bigint, same_rows boolean")

@@ -44,7 +44,8 @@ def denial_features(wide: DataFrame) -> DataFrame:
 
 def denial_risk_scores(wide: DataFrame, max_iter: int = 200) -> DataFrame:
     """Denial probability of every Approved, Denied or Pending claim, learned from decided claims."""
-    feats = denial_features(wide)
+    # The indexers and every solver iteration pass over the features: persist them once (memory, then disk).
+    feats = denial_features(wide).persist()
     train = feats.where(F.col("claim_status").isin("Approved", "Denied")).withColumn(
         "label", (F.col("claim_status") == "Denied").cast("double")
     )
@@ -79,7 +80,7 @@ def fit_late_delivery(features: DataFrame, max_iter: int = 100, reg: float = 0.0
 
 def late_delivery_risk(events: DataFrame, claims: DataFrame, drugs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Probability that each event's delivery takes more than seven days, and the prediction."""
-    feats = late_delivery_features(events, claims, drugs)
+    feats = late_delivery_features(events, claims, drugs).persist()
     model = fit_late_delivery(feats)
     scored = model.transform(feats)
     p = vector_to_array("probability")[1]

@@ -192,3 +192,11 @@ def test_defaults_fill_only_omitted_columns(spark):
     audit = spark.createDataFrame([(1, "claims", "CLM1", "INSERT")], "log_id long, table_name string, record_id string, action string")
     log = history.apply_defaults(audit, AUDIT_LOG, history.ts(AS_OF), "loader").first()
     assert (log.changed_by, log.changed_at, log.old_values) == ("loader", AS_OF, None)
+
+
+def test_same_multiset_counts_copies_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "k int, v string")
+    c = spark.createDataFrame([(2, "x"), (1, None)], "k int, v string")
+    assert etl.same_multiset(a, b)
+    assert not etl.same_multiset(a, c)
