@@ -287,14 +287,21 @@ def _checked(src: Sources) -> dict[str, DataFrame]:
     return materialize_all({t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}, "checked")
 
 
-def _delta_audit(src: Sources) -> DataFrame:
+def _delta_audit(src: Sources, claims: DataFrame | None = None) -> DataFrame:
+    """Audit rows of applying the adjustment batch to the cleansed claims (``claims`` if already stored)."""
+    target = (claims if claims is not None else src.clean("claims")).select(*TABLES["claims"].column_names)
     _, audit = history.audited_upsert(
-        history.stamp(src.clean("claims"), history.ts(T0), history.ts(T0)), src.clean("claims_delta"),
+        history.stamp(target, history.ts(T0), history.ts(T0)), src.clean("claims_delta"),
         "claim_id", history.ts(AS_OF), CHANGED_BY, LAST_LOG_ID,
     )
     return audit
 
 
+def _with_audit(src: Sources) -> dict[str, DataFrame]:
+    checked = _checked(src)
+    return {**checked, "audit_log": _delta_audit(src, checked["claims"])}
+
+
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.not_null_violations(_checked(Sources(spark, folder)))
 
@@ -304,8 +311,7 @@ def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
-    return integrity.check_rule_violations({**_checked(src), "audit_log": _delta_audit(src)})
+    return integrity.check_rule_violations(_with_audit(Sources(spark, folder)))
 
 
 def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,14 +323,12 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
-    return integrity.integrity_report({**_checked(src), "audit_log": _delta_audit(src)})
+    return integrity.integrity_report(_with_audit(Sources(spark, folder)))
 
 
 def integrity_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Offending rows with the constraint each breaks, written to their own table."""
-    src = Sources(spark, folder)
-    rows = integrity.violation_rows({**_checked(src), "audit_log": _delta_audit(src)})
+    rows = integrity.violation_rows(_with_audit(Sources(spark, folder)))
     path = f"{run_dir(spark, 'integrity')}/violation_rows"
     rows.write.parquet(path)
     return spark.read.parquet(path)
