@@ -129,3 +129,14 @@ def test_skewed_key_is_reduced_before_the_shuffle(spark):
     counts = {r.drug_id: r["count"] for r in claims.groupBy("drug_id").count().collect()}
     got = {r.drug_id: r.claims_estimate for r in approx.approx_top_drugs(claims).collect()}
     assert got["DRGHOT"] == counts["DRGHOT"] == 1000
+
+
+def test_suite_runs_store_the_same_results_as_single_jobs(spark, small_dir):
+    summary = {r.name: r for r in jobs.report_suite_run(spark, small_dir).collect()}
+    assert len(summary) == 11
+    for name in ("executive_summary", "payer_mix", "quarterly_trend"):
+        direct = getattr(jobs, name)(spark, small_dir)
+        assert summary[name].rows == direct.count()
+    dash = {r.name: r.rows for r in jobs.dashboard_refresh(spark, small_dir).collect()}
+    assert dash["kpi_cards"] == 1 and dash["dashboard_quality_checks"] == 5
+    assert dash["claims_by_therapy"] == jobs.claims_by_therapy(spark, small_dir).count()
