@@ -1,8 +1,9 @@
 """A small causal self-attention model over subword ids, in numpy.
 
 One attention head reads the window before each token; a hidden layer then
-predicts the class of the next id. Frequent ids have a class each, the others
-share classes, inside which the counts of the corpus decide. So the
+predicts the class of the next id. Frequent ids have a class each; the others
+share classes with ids that have the same neighbours, inside which the counts
+of the corpus decide. So the
 probabilities of all ids sum to one, at a fraction of the cost of a softmax
 over the vocabulary.
 """
@@ -13,8 +14,10 @@ import numpy as np
 
 #: Tokens of a window, and how many of them are context that an earlier window has scored.
 WINDOW, CONTEXT = 48, 8
-WIDTH, HIDDEN = 16, 24
-CLASSES, OWN_CLASS = 64, 48
+WIDTH, HIDDEN = 16, 32
+CLASSES, OWN_CLASS = 128, 64
+#: Frequent ids whose presence before or after an id tells what it is like.
+HEADS = 48
 #: Ids with an input vector each; the others share the last.
 INPUTS = 1024
 SHAPES = {
@@ -24,19 +27,36 @@ SHAPES = {
 _LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
+def alike(neighbours: np.ndarray, weight: np.ndarray, groups: int, passes: int = 12) -> np.ndarray:
+    """Groups rows of neighbour counts by k-means on the square roots of their shares."""
+    points = np.sqrt(neighbours / np.maximum(1, neighbours.sum(1, keepdims=True)))
+    centres = points[np.linspace(0, min(6 * groups, len(points) - 1), groups).astype(int)].copy()
+    for _ in range(passes):
+        group = (points @ centres.T - 0.5 * (centres * centres).sum(1)).argmax(1)
+        mass = np.bincount(group, weight, groups)
+        for g in np.flatnonzero(mass):
+            own = group == g
+            centres[g] = weight[own] @ points[own] / mass[g]
+    return group
+
+
 class Classes:
-    """Input numbers, classes, and the logarithm of each id's share in its class, from the counts of all ids."""
+    """Input numbers, classes, and the logarithm of each id's share in its class, from the counts of all ids.
+
+    ``opens`` marks the ids that begin a word, or end a text.
+    """
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, opens: np.ndarray, neighbours: np.ndarray):
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(order.size, np.int64)
         rank[order] = np.arange(order.size)
         self.input = np.minimum(rank, INPUTS - 1).astype(np.int32)
         smooth = counts + 0.1
-        rest = smooth[order[OWN_CLASS:]].cumsum()
-        shared = OWN_CLASS + np.minimum((rest / rest[-1] * (CLASSES - OWN_CLASS)).astype(np.int64), CLASSES - OWN_CLASS - 1)
+        shared = OWN_CLASS + alike(neighbours[order[OWN_CLASS:]], smooth[order[OWN_CLASS:]], CLASSES - OWN_CLASS)
         self.of = np.append(np.arange(OWN_CLASS), shared)[rank].astype(np.int32)
         mass = np.bincount(self.of, smooth, CLASSES)
+        #: To sum the probabilities of all classes, and of the ids that begin a word.
+        self.sums = np.stack([np.ones(CLASSES), np.bincount(self.of, smooth * opens, CLASSES) / np.maximum(mass, 1e-9)], 1).astype(np.float32)
         self.log_share = np.log(smooth / mass[self.of]).astype(np.float32)
         self.log_mass = np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32)
 
@@ -72,43 +92,61 @@ def windows(row_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, (place >= row_at[row][:, None]) & (place < row_at[row + 1][:, None])
 
 
-def _forward(w: dict, inputs: np.ndarray, valid: np.ndarray, first: int):
+def _forward(w: dict, inputs: np.ndarray, valid: np.ndarray):
     x = w["embed"][inputs] + w["place"]
     q, k, v = (x.reshape(-1, WIDTH) @ w[n] for n in ("query", "key", "value"))
     q, k, v = (a.reshape(x.shape) for a in (q * np.float32(WIDTH**-0.5), k, v))
-    a = q[:, first:] @ k.transpose(0, 2, 1)
-    a += _LATER[first:]
+    a = q @ k.transpose(0, 2, 1)
+    a += _LATER
     a += np.where(valid, np.float32(0), np.float32(-1e9))[:, None]
     a -= a.max(2, keepdims=True)
     np.exp(a, out=a)
     a /= a.sum(2, keepdims=True)
-    both = np.concatenate([x[:, first:], a @ v], 2)
+    both = np.concatenate([x, a @ v], 2)
     h = both.reshape(-1, 2 * WIDTH) @ w["hidden"] + w["hidden_bias"]
     np.maximum(h, 0, out=h)
     return x, q, k, v, a, both, h, h @ w["out"] + w["out_bias"]
 
 
-def log_probabilities(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, at_once: int = 256) -> np.ndarray:
-    """The natural log probability of every id, given the ids ``before`` each."""
+def log_probabilities(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, at_once: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probabilities, given the ids ``before``: of every id, and of any id there that begins a word.
+
+    The sums that normalise attention and output come out of the matrix
+    products, so each score is touched only to mask it and to take its exponential.
+    """
     place, valid = windows(row_at)
     place = np.clip(place, 0, max(0, ids.size - 1))
     inputs, target, result = classes.input[before], classes.of[ids], classes.log_share[ids].astype(np.float64)
+    opened = np.zeros(ids.size)
+    all_three = np.concatenate([w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"]], 1)
     for k in range(0, len(place), at_once):
         own, real = place[k : k + at_once], valid[k : k + at_once]
-        logits = _forward(w, inputs[own], real, CONTEXT)[-1]
-        scored, real = own[:, CONTEXT:].ravel(), real[:, CONTEXT:].ravel()
+        x = w["embed"][inputs[own]] + w["place"]
+        q, keys, v = np.split((x.reshape(-1, WIDTH) @ all_three).reshape(*own.shape, 3 * WIDTH), 3, axis=2)
+        a = q[:, CONTEXT:] @ keys.transpose(0, 2, 1)
+        np.minimum(a, 60, out=a)
+        a += _LATER[CONTEXT:]
+        np.exp(a, out=a)
+        real = real[..., None].astype(np.float32)
+        seen = a @ np.concatenate([v * real, real], 2)
+        both = np.concatenate([x[:, CONTEXT:], seen[..., :-1] / np.maximum(seen[..., -1:], 1e-30)], 2)
+        h = both.reshape(-1, 2 * WIDTH) @ w["hidden"] + w["hidden_bias"]
+        np.maximum(h, 0, out=h)
+        logits = h @ w["out"]
+        logits += w["out_bias"]
+        np.minimum(logits, 60, out=logits)
+        scored, real = own[:, CONTEXT:].ravel(), real[:, CONTEXT:].ravel() > 0
         found = logits[np.arange(scored.size), target[scored]]
-        top = logits.max(1)
-        logits -= top[:, None]
         np.exp(logits, out=logits)
-        found -= top + np.log(logits @ np.ones(CLASSES, np.float32))
-        result[scored[real]] += found[real]
-    return result
+        every, opening = np.log(logits @ classes.sums + np.float32(1e-30)).T
+        result[scored[real]] += (found - every)[real]
+        opened[scored[real]] = (opening - every)[real]
+    return result, opened
 
 
 def gradient(w: dict, inputs: np.ndarray, valid: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean loss over the valid tokens of some windows."""
-    x, q, k, v, a, both, h, logits = _forward(w, inputs, valid, 0)
+    x, q, k, v, a, both, h, logits = _forward(w, inputs, valid)
     p = np.exp(logits - logits.max(1, keepdims=True))
     p /= p.sum(1, keepdims=True)
     p[np.arange(p.shape[0]), target.ravel()] -= 1
@@ -131,7 +169,7 @@ def gradient(w: dict, inputs: np.ndarray, valid: np.ndarray, target: np.ndarray)
     return g
 
 
-def train(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, rate: float = 0.01, at_once: int = 32) -> dict[str, np.ndarray]:
+def train(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, rate: float = 0.02, at_once: int = 32) -> dict[str, np.ndarray]:
     """One pass over all windows of some texts by Adam; returns the new weights."""
     place, valid = windows(row_at)
     order = np.random.default_rng(len(place)).permutation(len(place))
