@@ -8,10 +8,11 @@ likelihood of both sketches drops pairs that are clearly less alike than asked
 for; the full sets decide about the rest.
 
 Only documents with different sets are compared. In each bucket everyone is
-first held against the smallest id, and then only pairs are left whose
-documents are not connected already. So the components are those of all links
-between candidates, and a large group of alike documents costs a link each,
-not one for each pair.
+first held against the smallest id. That connects most groups at the cost of a
+link for each document. Buckets whose documents are still apart can hold many
+that are almost alike enough; there a pair is only looked at if it shares one of
+the shingles that are rare among them, of which any pair alike enough must
+share some. So no link is lost, and no group is turned into all its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rxledger.llm.components import components
 from rxledger.llm.selecting import by_id
@@ -134,6 +136,37 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInArrow(_linked, "a long, b long")
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        hashed, at = shingle_sets(batch.column("text"))
+        row = np.repeat(np.arange(batch.num_rows), np.diff(at))
+        for k in range(0, row.size, 100_000):
+            own = pa.array(row[k : k + 100_000])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(own), batch.column("part").take(own), pa.array(np.diff(at)[row[k : k + 100_000]]), pa.array(hashed[k : k + 100_000].view(np.int64)),
+            ], ["doc_id", "part", "n", "shingle"])
+
+
+def rare_pairs(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different parts that may be alike enough, by their rarest shingles.
+
+    Of two sets alike enough, ordered by rarity, the first shingle that both
+    share comes so early that what follows still suffices for the overlap.
+    """
+    least = LEAST_PERCENT / 100
+    rows = texts.join(apart, "doc_id").select("doc_id", "part", "text").mapInArrow(_exploded, "doc_id long, part long, n long, shingle long")
+    rows = materialize(rows, "near_duplicates/shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("documents"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "shingle"))
+    early = rows.join(common, "shingle").withColumn("rank", rank).where(
+        (F.col("documents") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * least - 1e-6) + 1))
+    early = materialize(early.drop("documents"), "near_duplicates/rare")
+    side = lambda c: early.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("doc_id", "part", "n", "rank")))
+    enough = f"1 + least(n_a - rank_a, n_b - rank_b) >= {least / (1 + least)} * (n_a + n_b) - 1e-6"
+    return side("a").join(side("b"), "shingle").where(f"doc_id_a < doc_id_b and part_a <> part_b and {enough}").select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def labelled(rows: DataFrame, column: str, groups: DataFrame, to: str) -> DataFrame:
     """Adds the component of ``column`` as ``to``; an id in no link is its own."""
     own = groups.select(F.col("id").alias(column), F.col("component").alias(to))
@@ -163,10 +196,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = materialize(confirm(tried, texts), "near_duplicates/links")
     placed = labelled(members, "doc_id", components(links), "part")
     mixed_buckets = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    left = materialize(placed.join(mixed_buckets, "bucket", "left_semi").select("bucket", "doc_id", "part"), "near_duplicates/apart")
-    pairs = left.select("bucket", F.col("doc_id").alias("a"), F.col("part").alias("part_a")).join(
-        left.select("bucket", F.col("doc_id").alias("b"), F.col("part").alias("part_b")), "bucket",
-    ).where("a < b and part_a <> part_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    apart = placed.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "part").distinct()
+    pairs = rare_pairs(materialize(apart, "near_duplicates/apart"), texts).join(tried, ["a", "b"], "left_anti")
     links = links.union(materialize(confirm(plausible(pairs, different), texts), "near_duplicates/links"))
 
     sets = labelled(first, "first", components(links), "component_id").select("set_key", "component_id")
