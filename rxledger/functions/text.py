@@ -24,16 +24,17 @@ WHITE_SPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# All patterns end in \z: unlike $, it does not match before a final line break.
 # Plain decimal text: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Plain decimal text with at most a minus sign, as the dashboard reader accepts.
-PLAIN_DECIMAL_MINUS = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_MINUS = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Whole number text, optionally with a zero fraction such as ``47.0``.
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 # Unsigned whole number text, optionally with a zero fraction such as ``30.0``.
-UNSIGNED_WHOLE_NUMBER = r"^[0-9]+(\.0+)?$"
+UNSIGNED_WHOLE_NUMBER = r"^[0-9]+(\.0+)?\z"
 # ISO calendar date text.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY = "decimal(10,2)"
 
@@ -126,6 +127,13 @@ def iso_date_strict(c: str | Column, what: str) -> Column:
     )
 
 
+def failing_on_date(c: str | Column, what: str, label: Column) -> Column:
+    """``label``, but the job fails on a row whose date is neither null nor valid, whatever else is wrong with it."""
+    c = col(c)
+    invalid = c.isNotNull() & iso_date_or_null(c).isNull()
+    return F.when(invalid, F.raise_error(F.concat(F.lit(f"invalid {what}: "), c)).cast("string")).otherwise(label)
+
+
 def raw_number(c: str | Column) -> Column:
     """The value of plain decimal text as a double, for range checks on raw input."""
     c = col(c)

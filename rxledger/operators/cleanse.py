@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
-    iso_date_or_null, iso_date_strict, money_or_zero, strip, truncated_int, upper_strip, whole_number,
+    failing_on_date, iso_date_or_null, iso_date_strict, money_or_zero, strip, truncated_int, upper_strip, whole_number,
 )
 from ..model import (
     CLAIM_STATUSES, COLD_CHAIN_BRANDS, DAYS_SUPPLY, GENDERS, INSURANCE_TYPES, PAYER_TYPES, TABLES,
@@ -157,10 +157,10 @@ def _patients(d: DataFrame) -> DataFrame:
         F.lit(True).alias("is_active"),
         *ORDER,
         *_raw_copies(d, "patients"),
-        first_failing([
+        failing_on_date("enrollment_date", "enrollment_date", first_failing([
             ("patients: invalid gender", not_in(gender, GENDERS)),
             ("patients: invalid insurance type", not_in(insurance, INSURANCE_TYPES)),
-        ]).alias(REJECT),
+        ])).alias(REJECT),
     )
 
 
@@ -182,7 +182,9 @@ def _claims(d: DataFrame) -> DataFrame:
         truncated_int("quantity_dispensed", 1).alias("quantity_dispensed"),
         *ORDER, *extra,
         *_raw_copies(d, "claims"),
-        first_failing([("claims: invalid status", not_in(status, CLAIM_STATUSES))]).alias(REJECT),
+        failing_on_date(
+            "service_date", "service_date", first_failing([("claims: invalid status", not_in(status, CLAIM_STATUSES))]),
+        ).alias(REJECT),
     )
 
 

@@ -55,9 +55,13 @@ def enriched_claims(
 ) -> DataFrame:
     """The wide view: each claim with its dimension attributes and calendar columns.
 
-    A claim with an unknown (or null) key keeps null attributes; a repeated
-    dimension key would repeat the claim, as a left join does.
+    A claim with an unknown (or null) key keeps null attributes. Cleansed
+    dimensions hold each key once; saying so lets Spark leave out the join of
+    a dimension that a report does not read.
     """
+    drugs, patients, payers, prescribers = (
+        d.dropDuplicates([k]) for d, k in ((drugs, "drug_id"), (patients, "patient_id"), (payers, "payer_id"), (prescribers, "prescriber_id"))
+    )
     drug_dim = drugs.select(
         "drug_id", "brand_name", "generic_name", "therapy_area", "manufacturer", "avg_monthly_cost_usd",
         "formulary_tier", "requires_prior_auth", "is_cold_chain",
@@ -232,10 +236,10 @@ def insurance_mix(sliced: DataFrame) -> DataFrame:
 def enriched_dispensing(events: DataFrame, wide: DataFrame) -> DataFrame:
     """Every event with its claim's therapy area and brand from the unsliced wide view.
 
-    Distinct (claim, area, brand) triples are joined, so a claim repeated in the
-    wide view never repeats its events.
+    One row of labels per claim is joined, so events never repeat, and charts
+    that read no label do not read the claims.
     """
-    labels = wide.select("claim_id", "therapy_area", "brand_name").distinct()
+    labels = wide.select("claim_id", "therapy_area", "brand_name").dropDuplicates(["claim_id"])
     return events.join(labels, "claim_id", "left").select(*events.columns, "therapy_area", "brand_name")
 
 

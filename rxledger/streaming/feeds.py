@@ -5,8 +5,10 @@ every micro-batch with ``foreachBatch`` to versioned warehouse tables
 (``sources.warehouse``). A micro-batch is applied at most once: its batch id
 is recorded in the same commit as the table version it produced, and a batch
 replayed after a restart (Spark replays the last unfinished batch from its
-checkpoint) finds its id already committed and is skipped. Results therefore
-do not depend on where a stream was stopped.
+checkpoint) finds its id already committed and is skipped. Batch ids count per
+stream, so the stream's own id, kept in its checkpoint, is recorded with them: a
+new stream over a stored table skips nothing, and lines it reads again change
+nothing. Results therefore do not depend on where a stream was stopped.
 
 * ``ingest_claims`` keeps, per claim, the cleansed columns of its last valid
   line in arrival order (``received_at``, then ``source_file``, ``line_no``);
@@ -17,9 +19,9 @@ batch costs what its own rows cost, not what the stored table holds) and
 compacts the parts into a snapshot every few batches; readers reduce the
 snapshot and the parts after it.
 * ``monitor_arrivals`` counts lines, invalid statuses and late lines per hour
-  of arrival. Repeated deliveries of a line are dropped by streaming
-  deduplication within the watermark; each batch's counts are added to the
-  stored hours, and an hour is complete once the watermark has passed its end.
+  of arrival. What counts of each line is stored under its file and number, so
+  copies count once however far apart they are delivered, and files may land
+  in any order.
 * ``dispensing_sla`` keeps the first arriving line of each dispense id, drops
   events reported 31 or more days after dispensing, and derives per
   (dispense date, method) counts; a day is final once arrivals have moved 31
@@ -43,18 +45,30 @@ ARRIVAL = ("received_at", "source_file", "line_no")
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Raw feed lines of ``table`` as a stream of text rows with null markers applied."""
+    """Raw feed lines of ``table`` as a stream of text rows with null markers applied.
+
+    Reads ``<table>.parquet`` below ``folder``, a file or a folder of part
+    files, or all files of ``folder`` that match ``glob``.
+    """
     spec = {"claims": CLAIMS, "dispensing_events": DISPENSING}[table]
-    reader = spark.readStream.schema(spec.raw_schema).option("pathGlobFilter", glob or f"{table}.parquet")
+    reader = spark.readStream.schema(spec.raw_schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return bind_raw(reader.parquet(folder), spec)
+    if glob:
+        return bind_raw(reader.option("pathGlobFilter", glob).parquet(folder), spec)
+    # Streams take a single file only by a pattern; this one matches the one name.
+    return bind_raw(reader.parquet(f"{folder}/{table}.parque[t]"), spec)
 
 
 def _applied_batches(wh: Warehouse, table: str) -> set[str]:
     return {r.note for r in wh.commits() if r.table_name == table}
 
 
+def _batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a batch by the stream's own id, which Spark keeps in the checkpoint, and its number."""
+    return f"{spark.read.text(f'{checkpoint}/metadata').first()[0]} batch {batch_id}"
+
+
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -103,7 +117,7 @@ def ingest_claims(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch {batch_id}"
+        tag = _batch_tag(spark, checkpoint, batch_id)
         if tag in _applied_batches(wh, table):
             return
         latest = _latest_per_claim(batch).select(*INGEST_SCHEMA.fieldNames())
@@ -124,53 +138,43 @@ def ingest_claims(
 # ---------------------------------------------------------- arrival monitor
 
 MONITOR_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
-    T.StructField("invalid_status_lines", T.LongType()), T.StructField("late_lines", T.LongType()),
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("invalid", T.BooleanType()), T.StructField("late", T.BooleanType()),
 ])
 
 
 def monitor_arrivals(
     spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_arrivals",
-    late_after_days: int = 30, dedup_delay: str = "7 days", compact_every: int = 16,
+    late_after_days: int = 30, compact_every: int = 16,
 ) -> DataFrame:
     """Hourly arrival counts, kept current as the stream runs.
 
-    Each micro-batch appends its own per-hour counts; every ``compact_every``
-    parts they are summed into a snapshot, and readers sum what is stored.
+    Each micro-batch appends its lines, reduced to what is counted; every
+    ``compact_every`` parts, copies are dropped from what is stored.
     """
-    event_time = F.col("received_at").cast("timestamp")
-    distinct = (
-        lines.withColumn("_event_time", event_time)
-        .withWatermark("_event_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    )
     status = strip("claim_status")
-    invalid = ~F.coalesce(status.isin(*CLAIM_STATUSES), F.lit(False))
-    late = F.coalesce(F.datediff(F.to_date("received_at"), iso_date_or_null("service_date")) > late_after_days, F.lit(False))
+    line = ["source_file", "line_no"]
+    counted = lines.select(
+        *line, F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"),
+        (~F.coalesce(status.isin(*CLAIM_STATUSES), F.lit(False))).alias("invalid"),
+        F.coalesce(F.datediff(F.to_date("received_at"), iso_date_or_null("service_date")) > late_after_days, F.lit(False)).alias("late"),
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch {batch_id}"
+        tag = _batch_tag(spark, checkpoint, batch_id)
         if tag in _applied_batches(wh, table):
             return
-        counts = batch.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")).agg(
-            F.count("*").alias("lines"), F.count_if(invalid).alias("invalid_status_lines"),
-            F.count_if(late).alias("late_lines"),
-        )
+        own = batch.dropDuplicates(line)
         if len(wh.versions(table)) >= compact_every:
-            version, mode = wh.stage(table, _hour_totals(wh.read(table, MONITOR_SCHEMA).unionByName(counts))), "snapshot"
+            version, mode = wh.stage(table, wh.read(table, MONITOR_SCHEMA).unionByName(own).dropDuplicates(line)), "snapshot"
         else:
-            version, mode = wh.stage(table, counts), "append"
+            version, mode = wh.stage(table, own), "append"
         wh.commit([(table, version, mode, wh.read_version(table, version).count())], note=tag)
 
-    _run(distinct.drop("_event_time"), apply, checkpoint)
-    return _hour_totals(wh.read(table, MONITOR_SCHEMA)).orderBy("window_start")
-
-
-def _hour_totals(parts: DataFrame) -> DataFrame:
-    """Per hour, the sum of the counts that the micro-batches appended."""
-    return parts.groupBy("window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "invalid_status_lines", "late_lines")]
-    )
+    _run(counted, apply, checkpoint)
+    return wh.read(table, MONITOR_SCHEMA).dropDuplicates(line).groupBy("window_start").agg(
+        F.count("*").alias("lines"), F.count_if("invalid").alias("invalid_status_lines"), F.count_if("late").alias("late_lines"),
+    ).orderBy("window_start")
 
 
 # ------------------------------------------------------------ dispensing SLA
@@ -212,14 +216,14 @@ def dispensing_sla(
 
     Each micro-batch appends the first arrival of every dispense id it holds;
     every ``compact_every`` parts the stored arrivals are reduced to one per id.
-    The daily table is derived from the reduced arrivals: a day is final once
-    arrivals have moved ``report_within_days`` past it.
+    The daily table is derived from the reduced arrivals and stored with a mark
+    on the days that are final: those that arrivals have moved ``report_within_days`` past it.
     """
     parsed = cleanse.parse_rows(lines, "dispensing_events").where(F.col("dispense_id").isNotNull())
     events_table = f"{table}_events"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch {batch_id}"
+        tag = _batch_tag(spark, checkpoint, batch_id)
         if tag in _applied_batches(wh, events_table):
             return
         firsts = _first_arrivals(batch.select(*SLA_EVENT_SCHEMA.fieldNames()))
@@ -232,5 +236,6 @@ def dispensing_sla(
 
     _run(parsed, apply, checkpoint)
     events = _first_arrivals(wh.read(events_table, SLA_EVENT_SCHEMA))
-    daily = daily_sla(events, report_within_days, late_after_days)
+    wh.write(table, daily_sla(events, report_within_days, late_after_days))
+    daily = wh.read(table)
     return daily.drop("is_final").orderBy("dispense_date", F.col("delivery_method").asc_nulls_last())
