@@ -126,7 +126,7 @@ def stored_token_digests(docs: DataFrame, end_id: int = 2, path: str | None = No
     files = index.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    return read_records(index, folder).join(files, "file").select(
-        "doc_id", (F.col("base") + F.col("before")).alias("start"),
-        (F.octet_length("data") / 4).cast("long").alias("n_tokens"), F.crc32("data").alias("ids_crc32"),
+    records = read_records(index, folder).select(
+        "file", "doc_id", "before", (F.octet_length("data") / 4).cast("long").alias("n_tokens"), F.crc32("data").alias("ids_crc32"),
     )
+    return records.join(files, "file").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
