@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from rxledger.streaming import feeds
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    return Counter(a.collect()) == Counter(b.collect())
 
 
 @pytest.mark.parametrize("job, table", [
@@ -33,7 +35,7 @@ def test_lines_landing_late_and_copies_far_apart_count_once(spark, odd_dir, scra
     newest = lines.where(F.year("received_at") >= 2024)
     feed = f"{scratch}/feed"
     wh = Warehouse(spark, f"{scratch}/wh")
-    for k, part in enumerate((newest, lines.where(F.year("received_at") < 2024), newest.limit(50))):
+    for part in (newest, lines.where(F.year("received_at") < 2024), newest.limit(50)):
         part.coalesce(1).write.mode("append").parquet(feed)
         found = feeds.monitor_arrivals(spark, feeds.feed_stream(spark, feed, "claims", glob="*.parquet"), wh, f"{scratch}/ckpt")
     assert _same(found, jobs.claims_arrival_monitor(spark, odd_dir))
