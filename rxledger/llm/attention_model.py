@@ -108,42 +108,52 @@ def _forward(w: dict, inputs: np.ndarray, valid: np.ndarray):
     return x, q, k, v, a, both, h, h @ w["out"] + w["out_bias"]
 
 
-def log_probabilities(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, at_once: int = 512) -> tuple[np.ndarray, np.ndarray]:
+def log_probabilities(w: dict, classes: Classes, before: np.ndarray, ids: np.ndarray, row_at: np.ndarray, at_once: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probabilities, given the ids ``before``: of every id, and of any id there that begins a word.
 
     The sums that normalise attention and output come out of the matrix
-    products, so each score is touched only to mask it and to take its exponential.
+    products, so each score is touched only to mask it and to take its
+    exponential. Windows score the ids in order, each once, so results line up.
     """
     place, valid = windows(row_at)
-    place = np.clip(place, 0, max(0, ids.size - 1))
-    inputs, target, result = classes.input[before], classes.of[ids], classes.log_share[ids].astype(np.float64)
-    opened = np.zeros(ids.size)
+    np.clip(place, 0, max(0, ids.size - 1), out=place)
+    inputs, target = classes.input[before], classes.of[ids]
+    result, opened = np.empty(ids.size), np.empty(ids.size)
     all_three = np.concatenate([w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"]], 1)
+    sums = classes.sums * np.exp(w["out_bias"])[:, None]
+    attention = np.empty((at_once, WINDOW - CONTEXT, WINDOW), np.float32)
+    output = np.empty((at_once * (WINDOW - CONTEXT), CLASSES), np.float32)
+    done = 0
     for k in range(0, len(place), at_once):
         own, real = place[k : k + at_once], valid[k : k + at_once]
-        x = w["embed"][inputs[own]] + w["place"]
+        x = w["embed"][inputs[own]]
+        x += w["place"]
         q, keys, v = np.split((x.reshape(-1, WIDTH) @ all_three).reshape(*own.shape, 3 * WIDTH), 3, axis=2)
-        a = q[:, CONTEXT:] @ keys.transpose(0, 2, 1)
-        np.minimum(a, 60, out=a)
+        a = np.matmul(q[:, CONTEXT:], keys.transpose(0, 2, 1), out=attention[: len(own)])
         a += _LATER[CONTEXT:]
-        np.exp(a, out=a)
-        real = real[..., None].astype(np.float32)
-        seen = a @ np.concatenate([v * real, real], 2)
+        np.exp(_bounded(a), out=a)
+        seen = a @ np.concatenate([v * real[..., None], real[..., None]], 2, dtype=np.float32)
         both = np.concatenate([x[:, CONTEXT:], seen[..., :-1] / np.maximum(seen[..., -1:], 1e-30)], 2)
-        h = both.reshape(-1, 2 * WIDTH) @ w["hidden"] + w["hidden_bias"]
+        scored = np.flatnonzero(real[:, CONTEXT:])
+        h = both.reshape(-1, 2 * WIDTH)[scored] @ w["hidden"]
+        h += w["hidden_bias"]
         np.maximum(h, 0, out=h)
-        logits = h @ w["out"]
-        logits += w["out_bias"]
-        np.minimum(logits, 60, out=logits)
-        scored, real = own[:, CONTEXT:].ravel(), real[:, CONTEXT:].ravel() > 0
-        found = logits[np.arange(scored.size), target[scored]]
+        logits = _bounded(np.matmul(h, w["out"], out=output[: scored.size]))
+        now = slice(done, done + scored.size)
+        found = logits[np.arange(scored.size), target[now]] + w["out_bias"][target[now]]
         np.exp(logits, out=logits)
-        every, opening = np.log(logits @ classes.sums + np.float32(1e-30)).T
-        result[scored[real]] += (found - every)[real]
-        opened[scored[real]] = (opening - every)[real]
+        every, opening = np.log(logits @ sums + np.float32(1e-30)).T
+        result[now], opened[now] = found - every, opening - every
+        done = now.stop
+    result += classes.log_share[ids]
     return result, opened
 
 
+def _bounded(scores: np.ndarray) -> np.ndarray:
+    """Scores beyond 60 become 60, in place, so that no exponential overflows."""
+    return np.minimum(scores, 60, out=scores) if scores.size and scores.max() > 60 else scores
+
+
 def gradient(w: dict, inputs: np.ndarray, valid: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean loss over the valid tokens of some windows."""
     x, q, k, v, a, both, h, logits = _forward(w, inputs, valid)
