@@ -102,8 +102,8 @@ def _forward(w: dict, inputs: np.ndarray, valid: np.ndarray):
     a -= a.max(2, keepdims=True)
     np.exp(a, out=a)
     a /= a.sum(2, keepdims=True)
-    both = np.concatenate([x, a @ v], 2)
-    h = both.reshape(-1, 2 * WIDTH) @ w["hidden"] + w["hidden_bias"]
+    both = np.concatenate([x, a @ v], 2)[valid]
+    h = both @ w["hidden"] + w["hidden_bias"]
     np.maximum(h, 0, out=h)
     return x, q, k, v, a, both, h, h @ w["out"] + w["out_bias"]
 
@@ -159,12 +159,13 @@ def gradient(w: dict, inputs: np.ndarray, valid: np.ndarray, target: np.ndarray)
     x, q, k, v, a, both, h, logits = _forward(w, inputs, valid)
     p = np.exp(logits - logits.max(1, keepdims=True))
     p /= p.sum(1, keepdims=True)
-    p[np.arange(p.shape[0]), target.ravel()] -= 1
-    p *= (valid.ravel() / max(1, valid.sum()))[:, None].astype(np.float32)
+    p[np.arange(p.shape[0]), target[valid]] -= 1
+    p /= np.float32(max(1, p.shape[0]))
     g = {"out": h.T @ p, "out_bias": p.sum(0)}
     dh = (p @ w["out"].T) * (h > 0)
-    g |= {"hidden": both.reshape(-1, 2 * WIDTH).T @ dh, "hidden_bias": dh.sum(0)}
-    dboth = (dh @ w["hidden"].T).reshape(both.shape)
+    g |= {"hidden": both.T @ dh, "hidden_bias": dh.sum(0)}
+    dboth = np.zeros((*valid.shape, 2 * WIDTH), np.float32)
+    dboth[valid] = dh @ w["hidden"].T
     dx, do = dboth[..., :WIDTH].copy(), dboth[..., WIDTH:]
     da = do @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(2, keepdims=True))
