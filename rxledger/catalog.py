@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .model import LOAD_ORDER
 from .operators import cleanse
-from .sources.raw import read_raw
+from .sources.raw import read_delivered, read_raw
 
 
 class Sources:
@@ -30,6 +30,10 @@ class Sources:
             self._raw[table] = read_raw(self.spark, self.path(table), "claims" if table == "claims_delta" else table)
         return self._raw[table]
 
+    def delivered(self, table: str) -> DataFrame:
+        """The raw table with missing-value markers left as text."""
+        return read_delivered(self.spark, self.path(table))
+
     def staged(self, table: str) -> DataFrame:
         """Deduplicated, parsed rows with their reject label (see ``cleanse.stage``)."""
         if table not in self._staged:

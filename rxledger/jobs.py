@@ -140,6 +140,15 @@ def warehouse_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return reports.warehouse_quality_checks(s.clean("claims"), s.clean("dispensing_events"), s.clean("patients"))
 
 
+def claim_fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return reports.claim_fulfilment_funnel(s.clean("claims"), s.clean("drugs"), s.clean("dispensing_events"))
+
+
+def therapy_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.therapy_episodes(Sources(spark, folder).clean("claims"))
+
+
 # ---------------------------------------------------------------- dashboard
 
 def _wide(src: Sources) -> DataFrame:
@@ -256,11 +265,11 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_claims_report(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.late_claims_report(Sources(spark, folder).raw("claims"))
+    return feed.late_claims_report(Sources(spark, folder).delivered("claims"))
 
 
 def claim_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.claim_resubmissions(Sources(spark, folder).raw("claims"))
+    return feed.claim_resubmissions(Sources(spark, folder).delivered("claims"))
 
 
 def denial_rate_by_payer_and_drug(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,6 +306,11 @@ def _delta_audit(src: Sources, claims: DataFrame | None = None) -> DataFrame:
     return audit
 
 
+def claim_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the adjustment batch moves claims between statuses, from its audit rows."""
+    return history.status_changes(_delta_audit(Sources(spark, folder)))
+
+
 def _with_audit(src: Sources) -> dict[str, DataFrame]:
     checked = _checked(src)
     return {**checked, "audit_log": _delta_audit(src, checked["claims"])}

@@ -225,3 +225,14 @@ def replay(audit: DataFrame, as_of: Column, image_schema: T.StructType = CLAIM_I
 def empty_audit(spark) -> DataFrame:
     schema = T.StructType([T.StructField(c, t, True) for c, t in AUDIT_COLUMNS])
     return spark.createDataFrame([], schema)
+
+
+def status_changes(audit: DataFrame) -> DataFrame:
+    """Audited claims by old and new status, with the paid amounts before and after; a new claim has no old status."""
+    value = lambda image, name: F.get_json_object(image, f"$.{name}")
+    paid = lambda image: F.coalesce(F.sum(value(image, "paid_amount_usd").cast("decimal(10,2)")), F.lit(0)).cast("decimal(20,2)")
+    return (
+        audit.groupBy(value("old_values", "claim_status").alias("old_status"), value("new_values", "claim_status").alias("new_status"))
+        .agg(F.count("*").alias("claims"), paid("old_values").alias("paid_before"), paid("new_values").alias("paid_after"))
+        .orderBy(F.col("old_status").asc_nulls_first(), "new_status")
+    )

@@ -32,14 +32,14 @@ from ..model import AUDIT_LOG, LOAD_ORDER, TABLES, TableSpec
 MONEY_LIMIT = 100_000_000
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
-KINDS = ("not_null", "unique", "check", "type_bound", "foreign_key")
+ROW_KINDS = ("not_null", "check", "type_bound")
 
 
 def _spec(name: str) -> TableSpec:
     return AUDIT_LOG if name == "audit_log" else TABLES[name]
 
 
-def row_rules(spec: TableSpec, columns: list[str], kinds=("not_null", "check", "type_bound")) -> list[tuple[str, str, Column]]:
+def row_rules(spec: TableSpec, columns: list[str], kinds=ROW_KINDS) -> list[tuple[str, str, Column]]:
     """(kind, constraint_name, broken) for every row-level rule of a table."""
     rules: list[tuple[str, str, Column]] = []
     if "not_null" in kinds:
@@ -161,31 +161,28 @@ def orphan_references(tables: Mapping[str, DataFrame], parents: Mapping[str, Dat
 
 
 def integrity_report(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """All constraint results with their kind and a pass flag."""
-    results = [
-        ("not_null", not_null_violations(tables)),
-        ("unique", duplicate_key_violations(tables)),
-        ("check", check_rule_violations(tables)),
-        ("type_bound", type_bound_violations(tables)),
-        ("foreign_key", orphan_references(tables, parents)),
-    ]
-    parts = [df.withColumn("kind", F.lit(kind)) for kind, df in results if df is not None]
+    """All constraint results with their kind and a pass flag; one aggregation per table counts all its row rules."""
+    parts = [_row_rule_counts(t, tables[t], ROW_KINDS) for t in _ordered(tables)]
+    for kind, df in (("unique", duplicate_key_violations(tables)), ("foreign_key", orphan_references(tables, parents))):
+        parts.append(None if df is None else df.withColumn("kind", F.lit(kind)))
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
 def violation_rows(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """One row per (offending row, broken constraint) with the row's key text."""
+    """One row per (offending row, broken constraint) with the row's key text; one scan per table finds all broken row rules."""
     parents = tables if parents is None else parents
     parts = []
     for t in _ordered(tables):
         df = tables[t]
         spec = _spec(t)
         key = F.col(spec.key).cast("string")
-        for kind, name, broken in row_rules(spec, df.columns, _kinds_for(t, ("not_null", "check", "type_bound"))):
-            parts.append(df.where(broken).select(
-                F.lit(t).alias("table_name"), F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"),
-                key.alias("key_value"),
-            ))
+        rules = row_rules(spec, df.columns, _kinds_for(t, ROW_KINDS))
+        broken = F.array_compact(F.array(*[
+            F.when(rule, F.struct(F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"))) for kind, name, rule in rules
+        ]))
+        parts.append(df.select(key.alias("key_value"), F.explode(broken).alias("rule")).select(
+            F.lit(t).alias("table_name"), "rule.constraint_name", "rule.kind", "key_value",
+        ))
         if t == "audit_log":
             continue
         for name, column in spec.unique:
@@ -215,15 +212,10 @@ def load_gate(report: DataFrame, tables: list[str] | tuple[str, ...] = LOAD_ORDE
 
 
 def npi_conflicts(prescribers: DataFrame) -> DataFrame:
-    """NPIs held by more than one prescriber, with the prescribers holding each, for correction at the source.
+    """Every prescriber whose NPI others hold too, with the number of its holders, for correction at the source.
 
-    The repeated NPIs are found with a grouped count (partial aggregation);
-    only the prescribers holding one of them are then gathered per NPI.
+    One row per prescriber, so an NPI that many share, such as a placeholder,
+    is never gathered in one place.
     """
-    repeated = _repeated_values(prescribers, "npi").select("npi")
-    holders = prescribers.join(repeated, "npi", "left_semi")
-    return (
-        holders.groupBy("npi")
-        .agg(F.count("*").alias("prescribers"), F.sort_array(F.collect_list("prescriber_id")).alias("prescriber_ids"))
-        .orderBy("npi")
-    )
+    repeated = _repeated_values(prescribers, "npi").withColumnRenamed("_n", "prescribers")
+    return prescribers.join(repeated, "npi").select("npi", "prescribers", "prescriber_id").orderBy("npi", "prescriber_id")

@@ -1,3 +1,2 @@
-SELECT npi, count(*) AS prescribers, list_sort(list(prescriber_id)) AS prescriber_ids
-FROM clean_prescribers WHERE npi IN (SELECT npi FROM clean_prescribers WHERE npi IS NOT NULL GROUP BY npi HAVING count(*) > 1)
-GROUP BY npi
+SELECT npi, count(*) OVER (PARTITION BY npi) AS prescribers, prescriber_id
+FROM clean_prescribers WHERE npi IS NOT NULL QUALIFY count(*) OVER (PARTITION BY npi) > 1

@@ -245,3 +245,55 @@ def payer_denial_trend(claims: DataFrame, payers: DataFrame) -> DataFrame:
         .withColumn("denial_rate_pct", pct("denied_claims", "total_claims"))
         .orderBy(F.col("payer_id").asc_nulls_last(), F.col("month").asc_nulls_last())
     )
+
+
+def claim_fulfilment_funnel(claims: DataFrame, drugs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per service month and therapy area: claims, and how many were approved, dispensed, shipped and delivered.
+
+    Events are reduced to one row per claim first, so a claim counts once
+    however many it has. Each column counts only claims of the one before.
+    """
+    shipped = F.col("ship_date").isNotNull()
+    reached = events.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
+        F.count("*").alias("events"), F.max(shipped).alias("has_ship"),
+        F.max(shipped & F.col("delivery_date").isNotNull()).alias("has_delivery"),
+    )
+    joined = claims.join(drugs.select("drug_id", "therapy_area"), "drug_id", "left").join(reached, "claim_id", "left")
+    approved = status_is(APPROVED)
+    return (
+        joined.groupBy(F.trunc("service_date", "month").alias("month"), "therapy_area")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_if(approved).alias("approved"),
+            F.count_if(approved & (F.col("events") > 0)).alias("dispensed"),
+            F.count_if(approved & F.col("has_ship")).alias("shipped"),
+            F.count_if(approved & F.col("has_delivery")).alias("delivered"),
+        )
+        .orderBy(F.col("month").asc_nulls_last(), F.col("therapy_area").asc_nulls_last())
+    )
+
+
+def therapy_episodes(claims: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Each patient's spells on a drug: first and last supplied day, claims, and distinct days supplied.
+
+    A spell ends when more than ``max_gap_days`` days in a row have no supply.
+    Claims of the same day are combined first, so the window over a patient's
+    drug holds at most one row per calendar day.
+    """
+    own = ["patient_id", "drug_id"]
+    supplied = claims.where(status_is(APPROVED)).dropna(subset=[*own, "service_date"])
+    days = supplied.groupBy(*own, "service_date").agg(F.count("*").alias("n"), F.max("days_supply").cast("int").alias("days"))
+    days = days.withColumn("last_day", F.date_add("service_date", F.col("days") - 1))
+    by_day = Window.partitionBy(*own).orderBy("service_date")
+    days = days.withColumn("before", F.max("last_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    begins = F.coalesce(F.datediff("service_date", "before") > max_gap_days + 1, F.lit(False))
+    newly = F.datediff("last_day", F.greatest("before", F.date_sub("service_date", 1)))
+    return (
+        days.withColumn("episode", F.sum(begins.cast("int")).over(by_day))
+        .groupBy(*own, "episode")
+        .agg(
+            F.min("service_date").alias("start_date"), F.max("last_day").alias("end_date"), F.sum("n").alias("claims"),
+            F.sum(F.greatest(newly, F.lit(0))).alias("covered_days"),
+        )
+        .drop("episode")
+    )

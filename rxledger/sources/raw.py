@@ -39,6 +39,11 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     return bind_raw(spark.read.parquet(path), TABLES[table])
 
 
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw extract with its text exactly as delivered: missing-value markers stay text."""
+    return normalize_headers(spark.read.parquet(path))
+
+
 def read_csv_extract(spark: SparkSession, path: str, table: str | None = None, multiline: bool = True) -> DataFrame:
     """Read delivered CSV files with header as text, adding file-order ingest columns.
 

@@ -149,3 +149,22 @@ def test_claims_sample_is_first_fifty_by_id(spark):
     claims = clean(spark, "claims", [claim(i) for i in range(60, 0, -1)])
     sample = dash.claims_sample(dash.slice_claims(_wide(spark, claims))).collect()
     assert [r.claim_id for r in sample] == [f"CLM{i:09d}" for i in range(1, 51)]
+
+
+def test_funnel_counts_a_claim_once(spark):
+    claims = clean(spark, "claims", [claim(1), claim(2), claim(3), claim(4, claim_status="Denied"), claim(5, drug_id="DRG9999")])
+    event = lambda i, n, **dates: {"dispense_id": f"DSP{i}", "claim_id": f"CLM{n:09d}", **dates}
+    events = clean(spark, "dispensing_events", [
+        event(1, 1), event(2, 1), event(3, 2, delivery_date=None), event(4, 3, ship_date=None), event(5, 4), event(6, 99),
+    ])
+    rows = reports.claim_fulfilment_funnel(claims, clean(spark, "drugs", [{}]), events).collect()
+    assert [tuple(r)[1:] for r in rows] == [("Oncology", 4, 3, 3, 2, 1), (None, 1, 1, 0, 0, 0)]
+
+
+def test_episodes_join_overlaps_and_split_at_long_gaps(spark):
+    day = dt.date(2023, 1, 1)
+    starts = [0, 0, 20, 80, 141]
+    claims = clean(spark, "claims", [claim(i, service_date=day + dt.timedelta(s), days_supply=30) for i, s in enumerate(starts)])
+    rows = reports.therapy_episodes(claims).orderBy("start_date").collect()
+    found = [((r.start_date - day).days, (r.end_date - day).days, r.claims, r.covered_days) for r in rows]
+    assert found == [(0, 109, 4, 80), (141, 170, 1, 30)]
