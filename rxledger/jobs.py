@@ -451,7 +451,7 @@ def warehouse_jdbc_export(spark: SparkSession, folder: str, url: str | None = No
 
     src = Sources(spark, folder)
     db = exports.Database(spark, url or f"jdbc:derby:memory:rxledger_{uuid.uuid4().hex};create=true")
-    out = [(t, db.upsert(src.clean(t), t, TABLES[t].key)) for t in LOAD_ORDER]
+    out = [(t, db.upsert(src.clean(t), t, TABLES[t].key, [k.column for k in TABLES[t].foreign_keys])) for t in LOAD_ORDER]
     return spark.createDataFrame(out, "table_name string, rows_sent bigint")
 
 

@@ -18,7 +18,7 @@ run (apart from load timestamps and the audit log, which records the reload).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,60 +206,45 @@ def delete_claims(
 
 # ------------------------------------------------------------------ backfill
 
-BACKFILL_EXTRA = (("first_loaded", T.DateType()), ("last_loaded", T.DateType()))
+BACKFILL_SCHEMA = T.StructType(TABLES["claims"].schema.fields + [T.StructField("loaded_on", T.DateType())])
+DAYS_SCHEMA = "day date"
 
 
-def _backfill_reduce(parts: DataFrame, columns: list[str]) -> DataFrame:
-    """Per claim: the row of its latest loaded day, its earliest and latest loaded day."""
-    return parts.groupBy("claim_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns if c != "claim_id"]), F.col("last_loaded")).alias("_row"),
-        F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"),
-    ).select("claim_id", *[F.col(f"_row.{c}").alias(c) for c in columns if c != "claim_id"], "first_loaded", "last_loaded")
+def backfilled_claims(wh: Warehouse) -> DataFrame:
+    """The claims table after all applied days: each claim's row of its latest day, with its first and last day."""
+    names = [c for c in TABLES["claims"].column_names if c != "claim_id"]
+    latest = wh.read("claims_backfill", BACKFILL_SCHEMA).groupBy("claim_id").agg(
+        F.max_by(F.struct(*names), "loaded_on").alias("latest"),
+        F.min("loaded_on").alias("first_loaded"), F.max("loaded_on").alias("last_loaded"),
+    )
+    return latest.select("claim_id", *[f"latest.{c}" for c in names], "first_loaded", "last_loaded")
 
 
-def backfill_by_day(
-    spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, days_per_step: int = 366,
-    max_steps: int | None = None, compact_every: int = 16,
-) -> DataFrame:
-    """Applies the raw feed one delivery day at a time, oldest first, each day upserted over the last.
-
-    Days are processed ``days_per_step`` at a time: within a step each claim's
-    latest surviving day wins, which is what applying those days one after the
-    other gives. A step appends only its own claims (their latest row and the
-    first and last day they survived); the table is the reduction of the parts,
-    in which a claim's latest day wins wholesale, and every ``compact_every``
-    parts are reduced into a snapshot. The last applied day is committed with
-    each step's part, so a restart resumes after it. ``max_steps`` stops early.
+def backfill_by_day(spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, through: date | None = None) -> DataFrame:
+    """Applies the daily batches of the raw feed that are not applied yet, up to the day ``through``.
+
+    Every day is cleansed on its own, so the first line of a claim counts once
+    a day. All days of a run are cleansed side by side in one job and stored
+    under their day; on reading, a claim's latest day replaces the earlier
+    ones, as if the days had been applied in turn. Each applied day is recorded
+    in the same commit as the rows, so a restart reads only lines that arrived
+    after the last one.
     """
-    columns = [c for c, _ in TABLES["claims"].columns]
-    schema = T.StructType(TABLES["claims"].schema.fields + [T.StructField(c, t) for c, t in BACKFILL_EXTRA])
-    progress = [r for r in wh.commits() if r.table_name == "backfill_progress"]
-    done_through = max((r.note for r in progress), default=None)
-    day_col = F.to_date("received_at")
-    days = [r[0] for r in raw_claims.select(day_col.alias("d")).distinct().orderBy("d").collect()]
-    if done_through is not None:
-        days = [d for d in days if d.isoformat() > done_through]
-    steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
-    for n, step in enumerate(steps):
-        if max_steps is not None and n >= max_steps:
-            break
-        chunk = raw_claims.where(day_col.between(step[0], step[-1]) & F.col("claim_id").isNotNull())
-        chunk = chunk.withColumn("_day", day_col)
-        first = cleanse.keep_first(chunk, ["claim_id", "_day"])
-        # The cleanser keeps ``received_at`` when present; it carries the batch day through.
-        parsed = cleanse.parse_rows(first.withColumn("received_at", F.col("_day").cast("timestamp_ntz")), "claims")
-        survived = parsed.where(F.col(cleanse.REJECT).isNull()).withColumn("_day", F.to_date("received_at"))
-        part = _backfill_reduce(
-            survived.select(*columns, F.col("_day").alias("first_loaded"), F.col("_day").alias("last_loaded")), columns
-        )
-        if len(wh.versions("claims_backfill")) >= compact_every:
-            stored = wh.read("claims_backfill", schema).unionByName(part)
-            version, mode = wh.stage("claims_backfill", _backfill_reduce(stored, columns)), "snapshot"
-        else:
-            version, mode = wh.stage("claims_backfill", part), "append"
-        rows = wh.read_version("claims_backfill", version).count()
-        marker = wh.stage("backfill_progress", spark.createDataFrame([(step[-1],)], "last_day date"))
-        # The part and the progress become visible together, so a restart resumes after the last applied day.
-        wh.commit([("claims_backfill", version, mode, rows), ("backfill_progress", marker, "append", 1)],
-                  note=step[-1].isoformat())
-    return _backfill_reduce(wh.read("claims_backfill", schema), columns).select(*schema.fieldNames())
+    day = F.to_date("received_at")
+    last = wh.read("backfill_days", DAYS_SCHEMA).agg(F.max("day")).first()[0]
+    lines = raw_claims
+    if last is not None:
+        lines = lines.where(F.col("received_at") >= F.lit(last + timedelta(days=1)).cast("timestamp_ntz"))
+    if through is not None:
+        lines = lines.where(F.col("received_at") < F.lit(through + timedelta(days=1)).cast("timestamp_ntz"))
+    days = wh.stage("backfill_days", lines.select(day.alias("day")).distinct())
+    applied = wh.read_version("backfill_days", days).count()
+    if applied:
+        first = cleanse.keep_first(lines.where("claim_id is not null").withColumn("_day", day), ["claim_id", "_day"])
+        batches = cleanse.parse_rows(first, "claims").where(F.col(cleanse.REJECT).isNull())
+        rows = wh.stage("claims_backfill", batches.select(*TABLES["claims"].column_names, day.alias("loaded_on")))
+        wh.commit([
+            ("claims_backfill", rows, "append", wh.read_version("claims_backfill", rows).count()),
+            ("backfill_days", days, "append", applied),
+        ], note="backfill")
+    return backfilled_claims(wh)

@@ -170,10 +170,13 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
         {"claim_id": "CLM000000001", "claim_status": "bad", "received_at": day(4)},
         {"claim_id": None, "received_at": day(4)},
     ])
-    whole = etl.backfill_by_day(spark, lines, Warehouse(spark, f"{scratch}/a"), days_per_step=1)
+    whole = etl.backfill_by_day(spark, lines, Warehouse(spark, f"{scratch}/a"))
     wh = Warehouse(spark, f"{scratch}/b")
-    etl.backfill_by_day(spark, lines, wh, days_per_step=1, max_steps=2, compact_every=1)
-    resumed = etl.backfill_by_day(spark, lines, wh, days_per_step=2, compact_every=1)
+    for d in (1, 2, 2):
+        etl.backfill_by_day(spark, lines, wh, through=dt.date(2023, 3, d))
+    assert sorted(r.day.day for r in wh.read("backfill_days").collect()) == [1, 2]
+    resumed = etl.backfill_by_day(spark, lines, wh)
+    assert sorted(r.day.day for r in wh.read("backfill_days").collect()) == [1, 2, 3, 4]
     expect = {
         "CLM000000001": ("2.00", dt.date(2023, 3, 1), dt.date(2023, 3, 2)),
         "CLM000000002": ("5.00", dt.date(2023, 3, 3), dt.date(2023, 3, 3)),

@@ -140,6 +140,9 @@ def test_jdbc_upsert_is_idempotent_and_keeps_other_rows(spark):
     db.upsert(money, "claims", "claim_id")
     back = db.read("claims").first()
     assert (str(back.billed_amount_usd), back.service_date) == ("100.00", dt.date(2024, 2, 29))
+    # A made-up note longer than any VARCHAR of this database.
+    db.upsert(clean(spark, "dispensing_events", [{"pharmacist_notes": "note " * 10_000}]), "dispensing_events", "dispense_id", ["claim_id"])
+    assert db.read("dispensing_events").first().pharmacist_notes == "note " * 10_000
 
 
 def test_stand_in_events_are_numbered_in_claim_order(spark, small_dir):
