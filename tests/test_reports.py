@@ -136,13 +136,18 @@ def test_quality_score_needs_more_than_eighty(spark):
 
 
 def test_enriched_dispensing_never_multiplies_events(spark):
-    drugs = clean(spark, "drugs", [{"drug_id": "DRG0001"}, {"drug_id": "DRG0001"}])
-    claims = clean(spark, "claims", [claim(1)])
+    claims = clean(spark, "claims", [claim(1), claim(1)])
     events = clean(spark, "dispensing_events", [{"dispense_id": "D1", "claim_id": "CLM000000001"}, {"dispense_id": "D2", "claim_id": "CLM404"}])
-    wide = _wide(spark, claims, drugs=drugs)
+    wide = _wide(spark, claims)
     assert wide.count() == 2
-    out = {r.dispense_id: r.brand_name for r in dash.enriched_dispensing(events, wide).collect()}
-    assert out == {"D1": "Brandone", "D2": None}
+    out = sorted((r.dispense_id, r.brand_name) for r in dash.enriched_dispensing(events, wide).collect())
+    assert out == [("D1", "Brandone"), ("D2", None)]
+
+
+def test_a_dimension_key_given_twice_never_multiplies_claims(spark):
+    drugs = clean(spark, "drugs", [{"drug_id": "DRG0001"}, {"drug_id": "DRG0001"}])
+    wide = _wide(spark, clean(spark, "claims", [claim(1), claim(2)]), drugs=drugs)
+    assert sorted((r.claim_id, r.brand_name) for r in wide.collect()) == [("CLM000000001", "Brandone"), ("CLM000000002", "Brandone")]
 
 
 def test_claims_sample_is_first_fifty_by_id(spark):
