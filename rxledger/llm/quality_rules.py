@@ -1,7 +1,8 @@
 """Document rules, and verdicts on hosts whose documents mostly fail them.
 
-Each text is measured and held against two rules: enough words, and not
-mostly repeated three-word windows. Failures are counted by host, and each
+Each text is measured and held against two base rules: enough words, and not
+mostly repeated three-word windows. Two more reject texts full of symbols and
+texts full of repeated lines. Failures of any rule are counted by host, and each
 host's failure rate is drawn towards the rate of all hosts by a beta prior
 fitted to them, so that a host with few documents needs more evidence. The
 documents of a host above the highest allowed rate go.
@@ -22,11 +23,13 @@ from rxledger.session import materialize
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+#: Most symbols for 100 words, and most repeated lines of 100. In short clean texts a third of the lines can be repeats.
+MOST_SYMBOLS_PERCENT, MOST_REPEATED_LINES_PERCENT = 10, 40
 #: A host is rejected if more than this share of its documents is expected to fail.
 MOST_HOST_FAILURES = 0.5
 
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -34,8 +37,8 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
-def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Lines that hold a word and equal an earlier line of the row."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of each row that hold a word, and how many of them equal an earlier line of the row."""
     rows = offsets.size - 1
     text = data != 10
     first = text.copy()
@@ -44,14 +47,15 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first[begins] = text[begins]
     start = np.flatnonzero(first)
     if not start.size:
-        return np.zeros(rows, np.int64)
+        return np.zeros(rows, np.int64), np.zeros(rows, np.int64)
     letters = data[text]
     at = np.flatnonzero(first[text])
     code = np.asarray(strings(letters, np.append(at, letters.size)).dictionary_encode().indices).astype(np.int64)
     row = np.searchsorted(offsets, start, "right") - 1
     holds = np.logical_or.reduceat(~SPACE[letters], at)
     different = np.unique(row[holds] * (code.size + 1) + code[holds]) // (code.size + 1)
-    return np.bincount(row[holds], minlength=rows) - np.bincount(different, minlength=rows)
+    lines = np.bincount(row[holds], minlength=rows)
+    return lines, lines - np.bincount(different, minlength=rows)
 
 
 def _repeated_words(code: np.ndarray, row: np.ndarray, row_at: np.ndarray) -> np.ndarray:
@@ -80,20 +84,23 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.diff(words.row_at),
             _per_row(~SPACE[data] & (data & 0xC0 != 0x80), offsets),
             _per_row(SYMBOL[data], offsets),
-            _repeated_lines(data, offsets),
+            *_lines(data, offsets),
             _repeated_words(words.code, words.rows(), words.row_at),
         )
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), *map(pa.array, found)], ["doc_id", "source", *MEASURES])
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The measures of every text, and whether it fails a rule: ``doc_id, source``, the measures, ``base_failed``.
+    """The measures of every text, and whether it fails a base rule, or any: ``doc_id, source``, the measures, ``base_failed, failed``.
 
     A null or empty text has no words and fails.
     """
     kinds = ", ".join(f"{m} long" for m in MEASURES)
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(_measured, f"doc_id long, source string, {kinds}").withColumn("base_failed", failed)
+    base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    symbols = 100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > MOST_REPEATED_LINES_PERCENT * F.col("n_lines")
+    measured = docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(_measured, f"doc_id long, source string, {kinds}")
+    return measured.withColumn("base_failed", base).withColumn("failed", F.col("base_failed") | symbols | lines)
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
     all hosts count as alike. Rows without a host belong to none.
     """
     hosts = measured.where("source is not null").groupBy(F.col("source").alias("host")).agg(
-        F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures"),
+        F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures"),
     )
     own = F.col("failures") / F.col("documents")
     prior = hosts.agg(F.avg(own).alias("mean"), F.coalesce(F.var_samp(own), F.lit(0.0)).alias("spread"), F.avg(1 / F.col("documents")).alias("chance")).first()
@@ -122,12 +129,12 @@ def judge(measured: DataFrame, most: float = MOST_HOST_FAILURES) -> DataFrame:
     """
     bad = host_rates(measured).where(F.col("rate") > most).select("host", F.lit(True).alias("bad_host"))
     joined = measured.join(bad, measured["source"] == bad["host"], "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("bad_host").isNull()).drop("host", "bad_host")
+    return joined.withColumn("kept", ~F.col("failed") & F.col("bad_host").isNull()).drop("host", "bad_host")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document, one row per row of ``docs``."""
-    return judge(materialize(measure(docs), "quality_rules"))
+    return judge(materialize(measure(docs), "quality_rules")).drop("n_lines", "failed")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

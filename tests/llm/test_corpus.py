@@ -105,6 +105,19 @@ def test_quality_measures_and_host_verdicts(spark, docs, texts):
     assert kept == {*range(1000, 1200), 2000}
 
 
+def test_texts_full_of_symbols_or_repeated_lines_fail_and_count_for_their_host(spark):
+    # Texts made up for the test.
+    good = [f"word{k}" for k in range(60)]
+    symbols = " ".join(f"{w}$$$" for w in good)
+    few = " ".join(["a&b", *good])
+    menu = random.Random(5).choices([f"item{k}" for k in range(20)], k=60)
+    rows = [(1, symbols, None), (2, few, None), (3, "\n".join(menu), None), (4, "\n".join(good), None)]
+    rows += [(k, symbols if k % 10 else " ".join(good), "bad") for k in range(100, 300)] + [(k, " ".join(good), "good") for k in range(300, 500)]
+    found = {r.doc_id: r for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {k for k, r in found.items() if r.kept} == {2, 4, *range(300, 500)}
+
+
 def test_reordered_benchmark_item_is_found(spark, docs):
     item = [f"w{k}" for k in range(40)]
     moved = "Some words first. " + " ".join(item[20:]).upper() + " then " + " ".join(item[:20]) + "."
