@@ -30,8 +30,8 @@ from rxledger.llm.selecting import by_id
 from rxledger.llm.words import LOWER, mixed, shingle_hashes, slices, split_words, text_bytes, word_hashes
 from rxledger.session import materialize
 
-#: Links need 100 * intersection >= LEAST_PERCENT * union.
-LEAST_PERCENT = 85
+#: Links need 100 * intersection >= percent * union: to report groups, and to keep one document of each.
+LEAST_PERCENT, KEEP_PERCENT = 85, 80
 BANDS, BAND_SIZE = 30, 7
 REGISTERS = BANDS * BAND_SIZE
 #: Ratio of neighbouring register values, and the rate of the exponential values; 8 bits hold sets of 1 to 10 million.
@@ -81,7 +81,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "n_shingles", "set_key", "sketch"])
 
 
-def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int = LEAST_PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest similarity of pairs of sketches, and whether the asked one is possible.
 
     Uses how many registers are larger in one, larger in the other, or equal,
@@ -89,7 +89,7 @@ def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tu
     """
     more, less = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
     u, v = (n_a / (n_a + n_b))[:, None], (n_b / (n_a + n_b))[:, None]
-    least = LEAST_PERCENT / 100
+    least = percent / 100
     highest = np.minimum(u / v, v / u)
     j = np.concatenate([np.minimum(least, highest), highest * np.linspace(0, 1, 101)], 1)
     share = lambda x: -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -100,22 +100,22 @@ def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tu
     return found, (highest[:, 0] >= least - 1e-9) & ((found >= least) | (fit.max(1) - fit[:, 0] <= UNLIKELY))
 
 
-def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
-        found, keep = likely(a, b, np.asarray(batch.column("n_a")), np.asarray(batch.column("n_b")))
+        found, keep = likely(a, b, np.asarray(batch.column("n_a")), np.asarray(batch.column("n_b")), percent)
         whole = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "likeness"])
         yield whole.filter(pa.array(keep))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(slices(batches, "text_a"), "text_b"):
         (x, x_at), (y, y_at) = shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))
         keep = []
         for k in range(batch.num_rows):
             own, other = x[x_at[k] : x_at[k + 1]], y[y_at[k] : y_at[k + 1]]
             both = np.intersect1d(own, other, assume_unique=True).size
-            keep.append(100 * both >= LEAST_PERCENT * (own.size + other.size - both))
+            keep.append(100 * both >= percent * (own.size + other.size - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -124,16 +124,16 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_sketched, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that may be alike enough, with their estimated ``likeness``."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_plausible, "a long, b long, likeness double")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(lambda b: _plausible(b, percent), "a long, b long, likeness double")
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are alike enough."""
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInArrow(_linked, "a long, b long")
+    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda b: _linked(b, percent), "a long, b long")
 
 
 def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +147,13 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "part", "n", "shingle"])
 
 
-def rare_pairs(apart: DataFrame, texts: DataFrame) -> DataFrame:
+def rare_pairs(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of different parts that may be alike enough, by their rarest shingles.
 
     Of two sets alike enough, ordered by rarity, the first shingle that both
     share comes so early that what follows still suffices for the overlap.
     """
-    least = LEAST_PERCENT / 100
+    least = percent / 100
     rows = texts.join(apart, "doc_id").select("doc_id", "part", "text").mapInArrow(_exploded, "doc_id long, part long, n long, shingle long")
     rows = materialize(rows, "near_duplicates/shingles")
     common = rows.groupBy("shingle").agg(F.count("*").alias("documents"))
@@ -173,11 +173,12 @@ def labelled(rows: DataFrame, column: str, groups: DataFrame, to: str) -> DataFr
     return rows.join(own, column, "left").withColumn(to, F.coalesce(to, column))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks
-    the document that has it. A text with fewer than five words has its whole
+    the document that has it. Sets are linked if they share ``percent`` of their
+    union. A text with fewer than five words has its whole
     sequence as its one shingle; a null text, or one without words, has none
     and is linked with nothing.
     """
@@ -191,21 +192,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = materialize(by_id(docs.select("doc_id", "text"), members.select("doc_id").distinct(), keep=True), "near_duplicates/texts")
 
     stars = members.where("doc_id <> lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = plausible(stars, different).groupBy("b").agg(F.max_by("a", "likeness").alias("a"))
+    stars = plausible(stars, different, percent).groupBy("b").agg(F.max_by("a", "likeness").alias("a"))
     tried = materialize(stars.select("a", "b"), "near_duplicates/tried")
-    links = materialize(confirm(tried, texts), "near_duplicates/links")
+    links = materialize(confirm(tried, texts, percent), "near_duplicates/links")
     placed = labelled(members, "doc_id", components(links), "part")
     mixed_buckets = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
     apart = placed.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "part").distinct()
-    pairs = rare_pairs(materialize(apart, "near_duplicates/apart"), texts).join(tried, ["a", "b"], "left_anti")
-    links = links.union(materialize(confirm(plausible(pairs, different), texts), "near_duplicates/links"))
+    pairs = rare_pairs(materialize(apart, "near_duplicates/apart"), texts, percent).join(tried, ["a", "b"], "left_anti")
+    links = links.union(materialize(confirm(plausible(pairs, different, percent), texts, percent), "near_duplicates/links"))
 
     sets = labelled(first, "first", components(links), "component_id").select("set_key", "component_id")
     found = sketches.select("doc_id", "n_shingles", "set_key").join(sets, "set_key", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, percent: int = KEEP_PERCENT) -> DataFrame:
     """The rows of ``docs`` that are kept, one of each group, with all their columns."""
-    groups = materialize(near_duplicate_groups(docs), "near_duplicates/groups")
+    groups = materialize(near_duplicate_groups(docs, percent), "near_duplicates/groups")
     return by_id(docs, groups.where(~F.col("kept")), keep=False)

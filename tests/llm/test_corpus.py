@@ -86,6 +86,15 @@ def test_components_of_near_duplicates_equal_brute_force(docs, texts):
     assert found == {k: (len(sets[k]), part[k], part[k] == k) for k in texts}
 
 
+def test_copies_a_little_less_alike_are_dropped_but_not_reported(spark):
+    words = [f"word{k}" for k in range(104)]
+    changed = [*words[:20], "less", *words[21:50], "other", "one", *words[52:80], "more", *words[81:]]
+    longer = words + [f"tail{k}" for k in range(22)]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(longer)), (3, " ".join(changed))], "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates.near_duplicate_groups(rows).where("kept").collect()} == {1, 2, 3}
+    assert {r.doc_id for r in near_duplicates.keep_first(rows).collect()} == {1, 3}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.id: r.component for r in components.components(spark.createDataFrame(links, "x long, y long")).collect()}
