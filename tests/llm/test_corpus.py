@@ -200,6 +200,20 @@ def test_attention_model_beats_word_counts_on_held_out_texts(spark, docs):
     assert language_scores.language_scores(docs).count() == docs.count()
 
 
+def test_attention_model_trains_on_every_word(texts, monkeypatch):
+    monkeypatch.setattr(language_scores, "PORTION_BYTES", 20_000)
+    path = subwords.vocabulary_path()
+    whole = subwords.tokenizer(path, True)
+    end, learned = whole.token_to_id("<|endoftext|>"), []
+    rows = pa.table({"text": list(texts.values())}).to_batches(max_chunksize=7)
+    for portion in language_scores._portions(iter(rows)):
+        before, ids, at = language_scores.training_ids(portion["text"], path, end)
+        assert all(before[at[:-1]] == end) and all(ids[at[1:] - 1] == end)
+        learned += [whole.decode(ids[a : b - 1].tolist(), skip_special_tokens=False) for a, b in zip(at, at[1:])]
+    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t) for t in texts.values()]
+    assert learned == ["".join(f" {w}" for w in WORD.findall(t)) for t in lower]
+
+
 @pytest.mark.parametrize("operator", [
     byte_bpe.encode, token_records.stored_token_digests, near_duplicates.near_duplicate_groups, quality_rules.quality_verdicts,
     sharding.shard_by_bytes, personal_data.span_report, unigram_counts.count_tokens, language_scores.language_scores,
