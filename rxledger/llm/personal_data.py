@@ -2,10 +2,11 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form. These
 seeds show which words stand next to each kind of identifier. Spark scores the
-graph of contexts and numbers in turns: a context is trusted as far as the
-numbers in it are known, and a number is believed as far as its contexts are
-trusted. Numbers in trusted contexts are found although their own form says
-nothing, such as a card number with a wrong digit.
+graph of contexts and candidates in turns: a context is trusted as far as the
+candidates in it are known, and a candidate is believed as far as its contexts
+are trusted. So identifiers are found although their own form says too little,
+such as a card number with a wrong digit or a spelled-out e-mail address. A
+context is two words on a side, or the one word of a label such as ``Phone:``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,15 @@ HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9](?:[\x20.-]?[0-9]){5,}")
+NUMBER = re.compile(r"\([0-9]{1,5}\)(?:[\x20.-]?[0-9]){4,}|[0-9](?:[\x20.-]?[0-9]){5,}")
+#: Loose shapes of e-mail addresses, IP addresses and account ids, each after what a text must hold to have any.
+LOOSE = (
+    (0, "@", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@\w(?:[\w.-]*\w)?")),
+    (0, " dot ", re.compile(r"(?<!\w)(?:\w{1,64} dot ){0,4}\w{1,64} at \w{1,64}(?: dot \w{1,64})+", re.I)),
+    (1, ":", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")),
+    (2, "", re.compile(r"(?<![\w-])(?=[A-Za-z-]{0,24}[0-9])(?=[0-9-]{0,24}[A-Za-z])[A-Za-z0-9-]{6,40}(?![\w-])")),
+)
+LABEL = re.compile(r"(\w+)\s?[:#=]\s*$")
 #: Characters beside an identifier that are searched for context words.
 BESIDE = 48
 
@@ -72,17 +82,29 @@ def spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _mention(text: str, kind: int, begin: int, end: int) -> tuple:
-    left = re.findall(r"\w+", text[max(0, begin - BESIDE) : begin].lower())[-2:]
+    ahead = text[max(0, begin - BESIDE) : begin].lower()
+    left, label = re.findall(r"\w+", ahead)[-2:], LABEL.search(ahead)
     right = re.findall(r"\w+", text[end : end + BESIDE].lower())[:2]
     context = ["<" + " ".join(left)] * (len(left) == 2) + [">" + " ".join(right)] * (len(right) == 2)
+    context += [f":{label[1]}"] if label else []
     return kind, begin, end, text[begin:end], context
 
 
+def _candidates(text: str) -> list[tuple[int, int, int]]:
+    """What may be an identifier in the right context: (shape, start, end), by start; shape -1 fits any kind, -2 - k only kind k."""
+    found, low = [(-1, *m.span()) for m in NUMBER.finditer(text)], text.lower()
+    for kind, sign, shape in LOOSE:
+        if sign in low:
+            found += [(-2 - kind, *m.span()) for m in shape.finditer(text)]
+    return sorted(found, key=lambda c: c[1:])
+
+
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marks = np.isin(np.arange(256), list(b"@0123456789"))
+    marks = np.isin(np.arange(256), list(b"@:0123456789"))
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         some = np.diff(np.searchsorted(np.flatnonzero(marks[data]), offsets)) > 0
+        some |= np.asarray(pc.fill_null(pc.match_substring(batch.column("text"), " dot ", ignore_case=True), False))
         base, mentions = [[] for _ in some], [[] for _ in some]
         for row in np.flatnonzero(some).tolist():
             text = batch.column("text")[row].as_py()
@@ -90,17 +112,17 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             taken = sorted((b, e) for _, b, e in base[row])
             mentions[row] = [_mention(text, *s) for s in base[row]]
             k = 0
-            for m in NUMBER.finditer(text):
-                while k < len(taken) and taken[k][1] <= m.start():
+            for shape, begin, end in _candidates(text):
+                while k < len(taken) and taken[k][1] <= begin:
                     k += 1
-                if k == len(taken) or taken[k][0] >= m.end():
-                    mentions[row].append(_mention(text, -1, *m.span()))
+                if k == len(taken) or taken[k][0] >= end:
+                    mentions[row].append(_mention(text, shape, begin, end))
         as_rows = lambda rows, kind: pa.array([[dict(zip(kind.names, x)) for x in r] for r in rows], pa.list_(kind))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_rows(base, SPAN), as_rows(mentions, MENTION)], ["doc_id", "base", "mentions"])
 
 
 def extract(docs: DataFrame) -> DataFrame:
-    """Per document its identifiers of known form, and all mentions of identifiers and other long numbers with their contexts."""
+    """Per document its identifiers of known form, and all mentions of identifiers and candidates with their contexts."""
     span = "kind int, start long, end long"
     return docs.select("doc_id", "text").mapInArrow(
         _extracted, f"doc_id long, base array<struct<{span}>>, mentions array<struct<{span}, value string, context array<string>>>")
@@ -118,12 +140,15 @@ def discover(extracted: DataFrame) -> DataFrame:
     sizes = links.groupBy("context").agg(F.count_distinct("value").alias("n"))
     seeds = links.where("kind >= 0").groupBy("context", "kind").agg(F.count_distinct("value").alias("seeds"))
     trusted = seeds.where(F.col("seeds") >= LEAST_SEEDS).join(sizes, "context")
-    open_links = materialize(links.where("kind < 0").select("context", "value").join(trusted, "context"), "personal_data/open")
+    open_links = materialize(links.where("kind < 0").select("context", "value", F.col("kind").alias("shape")).join(trusted, "context").where("shape = -1 or shape = -2 - kind").drop("shape"), "personal_data/open")
     belief = open_links.select("value", "kind", F.lit(0.0).alias("belief")).distinct()
     for _ in range(ROUNDS):
         known = open_links.join(belief, ["value", "kind"]).groupBy("context", "kind").agg(F.sum("belief").alias("believed"))
         trust = open_links.join(known, ["context", "kind"]).withColumn("trust", (F.col("seeds") + F.col("believed")) / (F.col("n") + 1))
-        belief = trust.groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999)))))).alias("belief"))
+        # A label is part of the words on its side, so it is no further evidence beside them.
+        label = F.col("context").startswith(":")
+        beside = 1 - F.exp(F.sum(F.when(label, 0.0).otherwise(F.log1p(-F.least("trust", F.lit(0.999))))))
+        belief = trust.groupBy("value", "kind").agg(F.greatest(beside, F.max(F.when(label, F.col("trust")))).alias("belief"))
     best = belief.where(F.col("belief") >= LEAST_BELIEF).groupBy("value").agg(F.max_by("kind", F.struct("belief", -F.col("kind"))).alias("as_kind"))
     hidden = mentions.where("kind < 0").withColumn("hashed", F.xxhash64("value")).join(best.withColumnRenamed("value", "hashed"), "hashed")
     return hidden.groupBy("doc_id").agg(F.collect_set(F.struct(F.col("as_kind").alias("kind"), "start", "end")).alias("found"))

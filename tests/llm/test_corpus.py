@@ -179,6 +179,28 @@ def test_number_in_a_trusted_context_is_found(spark):
     assert hidden[100] == "please charge my card <card> for the order" and hidden[102] is None
 
 
+def test_identifiers_of_loose_form_are_found_by_context(spark):
+    # All addresses and numbers are made up for the test.
+    said = {
+        "email": ("please write to {} for more details", [f"user{k}@example.com" for k in range(12)], ["john dot doe at example dot com", "admin@localhost"]),
+        "ip": ("the server answers on {} since last week", [f"10.0.0.{k}" for k in range(12)], ["fe80::1ff:fe23:4567:890a"]),
+        "card": ("we have charged account {} with the fee", ["4539578763621486", "4485275742308327", "4916338506082832", "4024007103939509", "4556737586899855", "4532015112830366"], ["DE44-5001-AB"]),
+        "phone": ("{} Phone: {}", [f"+1 555 123 45{k}" for k in range(10, 22)], ["(555) 123-4567"]),
+    }
+    texts, hidden = [], {}
+    for kind, (frame, known, loose) in said.items():
+        for k, value in enumerate(known + loose):
+            put = lambda x: frame.format(*([f"varying{k} word{k}"] if kind == "phone" else []), x)
+            if value in loose:
+                hidden[len(texts)] = put(f"<{kind}>")
+            texts.append(put(value))
+    texts.append("meet john dot doe at example dot com or call (555) 123-9999 in room AB-12345")
+    hidden[len(texts) - 1] = texts[-1].replace("john dot doe at example dot com", "<email>")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal_data.redact(rows).collect()}
+    assert {k: found[k] for k in hidden} == hidden
+
+
 def test_trie_counts_equal_the_best_cut_of_each_word():
     path = subwords.vocabulary_path()
     table, at = subwords.byte_table(path)
