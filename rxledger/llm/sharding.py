@@ -2,7 +2,8 @@
 
 Groups of equal texts stand in the order of their hash. The best cut has the
 smallest capacity at which taking groups greedily, shard after shard, needs no
-more shards than asked for; a binary search finds it. The search first sees
+more shards than asked for; a binary search finds it. A group that is larger
+has a shard of its own, so it does not make the others larger. The search first sees
 sums over ranges of hashes. Then only the ranges in which a cut may lie are
 split further, until they hold single groups. So a bounded number of sums
 leaves Spark, however many groups there are.
@@ -27,62 +28,68 @@ FIRST_BITS, MORE_BITS = 12, 6
 NUMBERED_ROWS = 100_000
 
 
-def _cuts(total: list[int], shards: int, capacity: int) -> list[int] | None:
-    """The end of each shard in prefix sums ``total`` when each takes all it can; None if groups are left over."""
-    ends, taken = [], 0
+def _end(total: list[int], alone: list[bool], start: int, capacity: int) -> int:
+    """Where a shard ends that begins at ``start`` and takes all it can; ``total`` are prefix sums from 0 on."""
+    end = bisect_right(total, total[start] + capacity) - 1
+    return start + 1 if end == start < len(alone) and alone[start] else end
+
+
+def _cuts(total: list[int], alone: list[bool], shards: int, capacity: int) -> list[int] | None:
+    """The end of each shard; None if something is left over."""
+    ends = [0]
     for _ in range(shards):
-        end = bisect_right(total, taken + capacity)
-        ends.append(end)
-        taken = total[end - 1] if end else 0
-    return ends if not total or end == len(total) else None
+        ends.append(_end(total, alone, ends[-1], capacity))
+    return ends[1:] if ends[-1] == len(alone) else None
 
 
-def smallest_capacity(sizes: list[int], shards: int) -> int:
-    """The smallest capacity at which greedy shards hold all sizes, in order."""
-    total = list(accumulate(sizes))
-    low, high = max([0, *sizes, -(-sum(sizes) // shards)]), sum(sizes)
+def smallest_capacity(sizes: list[int], shards: int, alone: list[bool] | None = None) -> int:
+    """The smallest capacity at which greedy shards hold all sizes, in order; those marked ``alone`` may exceed it in a shard of their own."""
+    alone = alone or [False] * len(sizes)
+    total = [0, *accumulate(sizes)]
+    low, high = 0, total[-1]
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if _cuts(total, shards, middle) else (middle + 1, high)
+        low, high = (low, middle) if _cuts(total, alone, shards, middle) else (middle + 1, high)
     return low
 
 
 def shard_bounds(groups: DataFrame, shards: int) -> list[int]:
     """The last key of each shard but the last, for rows ``key, size`` of a table of groups with distinct keys.
 
-    A range of keys is a number and how many low bits it leaves open. For any
+    The largest groups, as many as shards, stand alone from the start: no other
+    can exceed the capacity. The rest is summed by range: the number of large
+    groups before it, its high bits, and how many low bits it leaves open. For any
     refinement the right capacity lies between the one found for the ranges,
     less their largest size, and the one found; so each cut lies between those
     of these two capacities, and only ranges there are split.
     """
-    bits = 64 - FIRST_BITS
-    prefix = lambda b: F.shiftright("key", b) if b < 64 else F.lit(0)
-    ranges = {(r["at"], bits): (r["size"], r["n"]) for r in groups.groupBy(prefix(bits).alias("at")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
+    large = sorted((r["key"], r["size"]) for r in groups.orderBy(F.desc("size"), "key").limit(shards).collect())
+    keys = [k for k, _ in large]
+    rest = groups.where(~F.col("key").isin(keys)).withColumn("after", F.expr(" + ".join(["0", *(f"int(key > {k})" for k in keys)])))
+
+    def summed(rows: DataFrame, bits: int) -> dict[tuple[int, int, int], tuple[int, int, int]]:
+        """Size, number of groups and last key of each range."""
+        found = rows.groupBy("after", F.shiftright("key", bits).alias("at")).agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.max("key").alias("last"))
+        return {(r["after"], r["at"], bits): (r["size"], r["n"], r["last"]) for r in found.collect()}
+
+    ranges = {(k, key, 0): (size, 1, key) for k, (key, size) in enumerate(large)} | summed(rest, 64 - FIRST_BITS)
     while True:
-        order = sorted(ranges, key=lambda r: r[0] << r[1])
-        sizes = [ranges[r][0] for r in order]
-        capacity = smallest_capacity(sizes, shards)
-        total = list(accumulate(sizes))
-        split = set()
-        if any(ranges[r][1] > 1 for r in order):
-            widest = max(s for r, s in zip(order, sizes) if ranges[r][1] > 1)
-            least = max(0, capacity - widest)
-            low = high = 0
-            for _ in range(shards):
-                low = bisect_right(total, (total[low - 1] if low else 0) + least)
-                low = max(0, low - 1)
-                high = min(len(order), bisect_right(total, (total[high - 1] if high else 0) + capacity) + 1)
-                split.update(r for r in order[low:high] if ranges[r][1] > 1)
+        order = sorted(ranges, key=lambda r: (r[0], ranges[r][2]))
+        sizes, alone = [ranges[r][0] for r in order], [ranges[r][1] == 1 for r in order]
+        capacity = smallest_capacity(sizes, shards, alone)
+        total = [0, *accumulate(sizes)]
+        least = max(0, capacity - max((s for s, a in zip(sizes, alone) if not a), default=0))
+        split, low, high = set(), 0, 0
+        for _ in range(shards):
+            low, high = _end(total, alone, low, least), min(len(order), _end(total, alone, high, capacity) + 1)
+            split.update(r for r in order[low:high] if ranges[r][1] > 1)
         if not split:
-            ends = _cuts(total, shards, capacity)
-            return [(order[e - 1][0] << order[e - 1][1]) + (1 << order[e - 1][1]) - 1 for e in ends[:-1] if 0 < e < len(order)]
-        for width in {r[1] for r in split}:
-            finer = max(0, width - MORE_BITS)
-            own = [r[0] for r in split if r[1] == width]
-            found = groups.where(prefix(width).isin(own)).groupBy(prefix(finer).alias("at")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-            for at in own:
-                del ranges[at, width]
-            ranges |= {(r["at"], finer): (r["size"], r["n"]) for r in found}
+            ends = _cuts(total, alone, shards, capacity)
+            return [ranges[order[e - 1]][2] for e in ends[:-1] if 0 < e < len(order)]
+        for width in {r[2] for r in split}:
+            own = {r[1] for r in split if r[2] == width}
+            ranges = {r: v for r, v in ranges.items() if r[2] != width or r[1] not in own}
+            ranges |= summed(rest.where(F.shiftright("key", width).isin(list(own))), max(0, width - MORE_BITS))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -90,7 +97,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     ``size`` is the UTF-8 length plus 8; a null text has none and goes where
     empty texts go. ``slot`` numbers the rows of a shard from 0 without gaps.
-    A shard can exceed its share only by a group that is larger itself.
+    A group larger than the other shards has one of its own.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = materialize(docs.select(

@@ -147,6 +147,20 @@ def test_shards_have_the_smallest_capacity(docs, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_large_group_leaves_no_shard_empty(spark):
+    rng = random.Random(2)
+    sizes = {k: rng.randrange(50, 150) for k in (rng.randrange(-(1 << 63), 1 << 63) for _ in range(3000))}
+    large = sorted(sizes)[1000]
+    sizes[large] = 150_000
+    bounds = sharding.shard_bounds(spark.createDataFrame(list(sizes.items()), "key long, size long"), 24)
+    shards = Counter()
+    for key, size in sizes.items():
+        shards[sum(key > b for b in bounds)] += size
+    order = sorted(sizes)
+    best = sharding.smallest_capacity([sizes[k] for k in order], 24, [True] * len(order))
+    assert len(shards) == 24 and sorted(shards.values())[-2:] == [best, 150_000] and best < 15_000
+
+
 def test_smallest_capacity_equals_trying_every_cut():
     rng = random.Random(1)
     for _ in range(50):
