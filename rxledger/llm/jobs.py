@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.llm import (
-    byte_bpe, language_scores, near_duplicates, personal_data, quality_rules, sharding, string_tiling, token_records, unigram_counts,
+    byte_bpe, language_scores, lexical_search, near_duplicates, personal_data, quality_rules, sharding, source_audit, string_tiling,
+    token_records, unigram_counts, vector_search,
 )
+from rxledger.session import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for the terms of each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest neighbours of every twentieth embedding among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(materialize(vector_search.build_index(vectors), "vector_index"), vectors.where("vec_id % 20 = 0"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source of documents differs from the others and from its language."""
+    return source_audit.audit(table(spark, folder, "documents"))
