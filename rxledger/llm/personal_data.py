@@ -193,8 +193,8 @@ def redact(docs: DataFrame) -> DataFrame:
     def replaced(text: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_replaced(t, s) for t, s in zip(text, found)], dtype=object)
 
-    joined = docs.join(hidden, docs["doc_id"] == F.col("hidden_id"), "left")
-    return joined.withColumn("text", replaced("text", "found")).select(*docs.columns)
+    joined = docs.join(hidden, docs["doc_id"] == hidden["hidden_id"], "left")
+    return joined.select(*(replaced(docs["text"], hidden["found"]).alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns))
 
 
 def _replaced(text: str | None, found) -> str | None:

@@ -16,4 +16,4 @@ def by_id(docs: DataFrame, ids: DataFrame, keep: bool, column: str = "doc_id") -
     """
     ids = ids.select(F.col(column).alias("listed_id"))
     small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if small else ids, docs[column] == F.col("listed_id"), "left_semi" if keep else "left_anti")
+    return docs.join(F.broadcast(ids) if small else ids, docs[column] == ids["listed_id"], "left_semi" if keep else "left_anti")

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from rxledger.llm.blocks import blocks
 from rxledger.llm.selecting import by_id
 from rxledger.llm.words import LOWER, mixed, slices, split_words, text_bytes, word_hashes
 from rxledger.session import materialize
@@ -51,48 +51,91 @@ def run_hashes(hashed: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
-def tiles(i: np.ndarray, j: np.ndarray, size: int) -> int:
+def before(hashed: np.ndarray, begins: np.ndarray, none: int) -> np.ndarray:
+    """The word before each word; ``none`` for the first of a row."""
+    last = np.append(np.uint64(none), hashed[:-1])[: hashed.size]
+    last[begins[begins < hashed.size]] = none
+    return last
+
+
+class Sums:
+    """Running sums of word hashes times powers, which give the Karp-Rabin hash of any stretch."""
+
+    def __init__(self, hashed: np.ndarray):
+        self.power = np.multiply.accumulate(np.append(np.uint64(1), np.full(hashed.size, _BASE)))
+        self.total = np.append(np.uint64(0), np.cumsum(hashed * self.power[:-1], dtype=np.uint64))
+
+    def shared(self, i: np.ndarray, other: Sums, j: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many words from ``i`` on equal those of ``other`` from ``j`` on: between ``RUN`` and ``most``."""
+        low, high = np.full(i.size, RUN), most.copy()
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = (self.total[i + middle] - self.total[i]) * other.power[j] == (other.total[j + middle] - other.total[j]) * self.power[i]
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
+
+def _longest_gap(covered: np.ndarray) -> int:
+    """The longest stretch that is not covered."""
+    return int(np.diff(np.flatnonzero(np.concatenate([[True], covered, [True]]))).max()) - 1
+
+
+def tiles(i: np.ndarray, j: np.ndarray, length: np.ndarray, size: int) -> int:
     """How many words of an item the tiles cover.
 
-    ``i`` and ``j`` are the places in document and item where shared windows
-    begin, ``size`` is the item's number of words. Windows that follow each
-    other on a diagonal form a run. The longest run becomes a tile; of a run
-    that overlaps tiles, what is left over, if long enough, takes part again.
+    ``i`` and ``j`` are the places in document and item where runs of shared
+    words begin, ``size`` is the item's number of words. The longest run
+    becomes a tile; of a run that overlaps tiles, what is left over, if long
+    enough, takes part again.
     """
-    order = np.lexsort((i, i - j))
-    i, j = i[order], j[order]
-    cut = np.flatnonzero((np.diff(i - j) != 0) | (np.diff(i) != 1)) + 1
-    first, last = np.append(0, cut), np.append(cut, i.size) - 1
-    runs = [(-(b - a + RUN), a, c) for a, b, c in zip(i[first].tolist(), i[last].tolist(), j[first].tolist())]
+    runs = list(zip((-length).tolist(), i.tolist(), j.tolist()))
     heapq.heapify(runs)
-    taken, covered = set(), np.zeros(size, bool)
-    while runs and not covered.all():
-        length, at, to = heapq.heappop(runs)
-        free = [k for k in range(-length) if at + k not in taken and not covered[to + k]]
-        if len(free) == -length:
-            taken.update(range(at, at - length))
-            covered[to : to - length] = True
+    first = int(i.min())
+    taken, covered = np.zeros(int((i + length).max()) - first, bool), np.zeros(size, bool)
+    while runs and _longest_gap(covered) >= RUN:
+        negative, at, to = heapq.heappop(runs)
+        used = taken[at - first : at - first - negative] | covered[to : to - negative]
+        if not used.any():
+            taken[at - first : at - first - negative] = covered[to : to - negative] = True
             continue
-        begin = 0
-        for k in range(1, len(free) + 1):
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - begin >= RUN:
-                    heapq.heappush(runs, (begin - k, at + free[begin], to + free[begin]))
-                begin = k
+        edges = np.flatnonzero(np.concatenate([[True], used, [True]]))
+        for k in np.flatnonzero(np.diff(edges) > RUN):
+            heapq.heappush(runs, (int(edges[k] - edges[k + 1] + 1), at + int(edges[k]), to + int(edges[k])))
     return int(covered.sum())
 
 
 class Block:
-    """Items of the benchmark with their windows, sorted by hash."""
+    """Items of the benchmark with their windows, sorted by hash and the word before."""
 
     def __init__(self, rows: list):
         self.ids = [r[0] for r in rows]
         hashed, self.at = word_sequence(pa.array([r[1] for r in rows], pa.large_string()))
-        window = run_hashes(hashed)
+        window, last = run_hashes(hashed), before(hashed, self.at[:-1], 0)
+        self.sums = Sums(hashed)
         item = np.repeat(np.arange(len(rows)), np.diff(self.at))[: window.size]
         inside = np.flatnonzero(np.arange(window.size) + RUN <= self.at[1:][item])
-        order = inside[np.argsort(window[inside], kind="stable")]
-        self.window, self.item, self.place = window[order], item[order], order - self.at[item[order]]
+        order = inside[np.lexsort((last[inside], window[inside]))]
+        self.window, self.item, self.word = window[order], item[order], order
+        continued = mixed(self.window + mixed(last[order]))
+        self.continued, self.low = np.unique(continued, return_index=True)
+        self.high = self.low + np.unique(continued, return_counts=True)[1]
+
+    def runs(self, window: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a document's window and an equal one of an item where a shared run begins: the words before differ.
+
+        Texts that repeat a word have far more equal windows than runs.
+        """
+        low, high = (np.searchsorted(self.window, window, side) for side in ("left", "right"))
+        if not self.window.size:
+            return low, low
+        continued = mixed(window + mixed(last))
+        at = np.minimum(np.searchsorted(self.continued, continued), self.continued.size - 1)
+        known = self.continued[at] == continued
+        skip, skipped = np.where(known, self.low[at], low), np.where(known, self.high[at] - self.low[at], 0)
+        count = high - low - skipped
+        seed = np.repeat(np.arange(window.size), count)
+        match = low[seed] + np.arange(seed.size) - np.repeat(count.cumsum() - count, count)
+        return seed, match + np.where(match >= skip[seed], skipped[seed], 0)
 
     def leaks(self, batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
         """Turns batches of (doc_id, text) into (doc_id, item_id, coverage) of leaked items."""
@@ -100,22 +143,25 @@ class Block:
         filled[self.window >> np.uint64(42)] = True
         for batch in slices(batches):
             hashed, row_at = word_sequence(batch.column("text"))
-            window = run_hashes(hashed)
-            seed = np.flatnonzero(filled[window >> np.uint64(42)])
-            low, high = (np.searchsorted(self.window, window[seed], side) for side in ("left", "right"))
-            row = np.searchsorted(row_at, seed, "right") - 1
-            shared = (high > low) & (seed + RUN <= row_at[row + 1])
-            seed, low, count, row = seed[shared], low[shared], (high - low)[shared], row[shared]
-            rows, keys = [], batch.column("doc_id").to_pylist()
-            for r, a, b in zip(*np.unique(row, return_index=True), [*np.unique(row, return_index=True)[1][1:], row.size]):
-                n = count[a:b]
-                match = np.repeat(low[a:b], n) + np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
-                i, item = np.repeat(seed[a:b], n), self.item[match]
-                for x in np.unique(item):
-                    own, size = item == x, int(self.at[x + 1] - self.at[x])
-                    share = tiles(i[own], self.place[match[own]], size) / size
-                    if share >= least:
-                        rows.append((keys[r], self.ids[x], share))
+            window, last = run_hashes(hashed), before(hashed, row_at[:-1], 1)
+            place = np.flatnonzero(filled[window >> np.uint64(42)])
+            row = np.searchsorted(row_at, place, "right") - 1
+            inside = place + RUN <= row_at[row + 1]
+            place, row = place[inside], row[inside]
+            seed, match = self.runs(window[place], last[place])
+            if not seed.size:
+                continue
+            i, row, j, item = place[seed], row[seed], self.word[match], self.item[match]
+            length = Sums(hashed).shared(i, self.sums, j, np.minimum(row_at[row + 1] - i, self.at[item + 1] - j))
+            order = np.lexsort((item, row))
+            ends = np.flatnonzero(np.diff(row[order]) | np.diff(item[order])) + 1
+            rows, keys = [], batch.column("doc_id")
+            for own in np.split(order, ends):
+                r, x = row[own[0]], item[own[0]]
+                size = int(self.at[x + 1] - self.at[x])
+                share = tiles(i[own], j[own] - self.at[x], length[own], size) / size
+                if share >= least:
+                    rows.append((keys[int(r)].as_py(), self.ids[x], share))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "coverage"])
 
@@ -127,13 +173,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     nothing. Repeated items each give a row; repeated documents too.
     """
     spark = docs.sparkSession
-    before = Window.orderBy("hashed").rowsBetween(Window.unboundedPreceding, -1)
-    items = benchmark.where("length(text) > 0").select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(1 << 16)).alias("hashed"))
-    sizes = items.groupBy("hashed").agg(F.sum(F.length("text")).alias("chars"))
-    blocks = sizes.withColumn("block", F.floor(F.coalesce(F.sum("chars").over(before), F.lit(0)) / block_chars)).groupBy("block").agg(F.min("hashed").alias("low"), F.max("hashed").alias("high"))
     found = []
-    for b in blocks.orderBy("block").collect():
-        rows = items.where(F.col("hashed").between(b["low"], b["high"])).select("item_id", "text").collect()
+    for rows in blocks(benchmark.where("length(text) > 0").select("item_id", "text"), F.pmod(F.xxhash64("item_id", "text"), F.lit(1 << 16)), F.length("text"), block_chars):
         block = spark.sparkContext.broadcast(Block([tuple(r) for r in rows]))
         found.append(docs.select("doc_id", "text").mapInArrow(
             lambda batches, block=block: block.value.leaks(batches, least), "doc_id long, item_id long, coverage double"))

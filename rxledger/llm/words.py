@@ -8,6 +8,7 @@ dictionary encoding finds the distinct ones.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,6 +41,14 @@ class Words(NamedTuple):
         return np.repeat(np.arange(self.row_at.size - 1), np.diff(self.row_at))
 
 
+def return_freed_memory() -> None:
+    """Gives memory that this process no longer uses back to the system, where the C library can; reused workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds about ``most`` bytes of text, or one row."""
     for batch in batches:
@@ -49,6 +58,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
             yield batch.slice(at, end - at)
             at = end
+            return_freed_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
