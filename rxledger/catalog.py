@@ -1,49 +1,93 @@
-"""Where the raw tables of one delivery live, and their cleansed forms.
+"""Where the tables of one delivery or warehouse live, and their cleansed forms.
 
-``Sources`` binds table names to files in a folder (``<folder>/<table>.parquet``)
-and hands out raw and cleansed DataFrames. Each DataFrame is built once per
-``Sources`` object, so a job that uses clean claims three times plans one
-lineage; Spark reuses the exchanges it can.
+A place is one of
+
+* a folder of raw tables, ``<folder>/<table>.parquet``;
+* ``csv:<folder>``, a folder of delivered CSV files, ``<folder>/<table>/<file>.csv``;
+* ``warehouse:<name>``, a named warehouse below the session's shared folder.
+
+``open_sources`` gives all of them the same interface, so every job that needs
+only cleansed tables runs on any. Each DataFrame is built once per object, so a
+job that uses clean claims three times plans one lineage; Spark reuses the
+exchanges it can.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .model import LOAD_ORDER
+from .model import LOAD_ORDER, TABLES
 from .operators import cleanse
-from .sources.raw import read_delivered, read_raw
+from .session import shared_dir
+from .sources.raw import bind_raw, read_csv_delivery, read_delivered
+from .sources.warehouse import Warehouse
+
+
+def _spec_name(table: str) -> str:
+    return "claims" if table == "claims_delta" else table
 
 
 class Sources:
+    """Raw tables stored as Parquet."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._raw: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def delivered(self, table: str) -> DataFrame:
+        """The raw table with missing-value markers left as text."""
+        return read_delivered(self.spark, f"{self.folder}/{table}.parquet")
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.path(table), "claims" if table == "claims_delta" else table)
+            self._raw[table] = bind_raw(self.delivered(table), TABLES[_spec_name(table)])
         return self._raw[table]
 
-    def delivered(self, table: str) -> DataFrame:
-        """The raw table with missing-value markers left as text."""
-        return read_delivered(self.spark, self.path(table))
-
     def staged(self, table: str) -> DataFrame:
         """Deduplicated, parsed rows with their reject label (see ``cleanse.stage``)."""
         if table not in self._staged:
-            spec_name = "claims" if table == "claims_delta" else table
-            self._staged[table] = cleanse.stage(self.raw(table), spec_name)
+            self._staged[table] = cleanse.stage(self.raw(table), _spec_name(table))
         return self._staged[table]
 
     def clean(self, table: str) -> DataFrame:
-        spec_name = "claims" if table == "claims_delta" else table
-        return cleanse.kept(self.staged(table), spec_name)
+        return cleanse.kept(self.staged(table), _spec_name(table))
 
     def clean_all(self) -> dict[str, DataFrame]:
         return {t: self.clean(t) for t in LOAD_ORDER}
+
+
+class DeliveredFiles(Sources):
+    """Raw tables as delivered CSV files. They don't say when a line arrived."""
+
+    def delivered(self, table: str) -> DataFrame:
+        return read_csv_delivery(self.spark, f"{self.folder}/{table}", TABLES[_spec_name(table)])
+
+
+class StoredTables(Sources):
+    """The tables of a warehouse, which are cleansed already."""
+
+    def __init__(self, wh: Warehouse):
+        super().__init__(wh.spark, wh.root)
+        self.warehouse = wh
+
+    def delivered(self, table: str) -> DataFrame:
+        raise ValueError(f"a warehouse holds no raw lines of {table}")
+
+    def staged(self, table: str) -> DataFrame:
+        spec = TABLES[table]
+        return self.warehouse.read(table, spec.stored_schema).select(*spec.column_names, F.lit(None).cast("string").alias(cleanse.REJECT))
+
+
+def named_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """The warehouse of this name, which stays when the session ends."""
+    return Warehouse(spark, f"{shared_dir(spark)}/rxledger/named/{name}")
+
+
+def open_sources(spark: SparkSession, place: str) -> Sources:
+    kind, _, rest = place.partition(":")
+    if kind == "warehouse":
+        return StoredTables(named_warehouse(spark, rest))
+    return DeliveredFiles(spark, rest) if kind == "csv" else Sources(spark, place)

@@ -9,16 +9,17 @@ command line with ``python -m rxledger <job> <folder>``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .catalog import Sources
+from .catalog import Sources, named_warehouse, open_sources
 from .model import LOAD_ORDER, TABLES
 from .operators import approx, cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
-from .plans import etl, reports, risk, suites
+from .plans import etl, lasting, reports, risk, suites, totals
 from .sources import exports
 from .session import materialize_all, run_dir
 from .sources.raw import typed_claims
@@ -30,49 +31,49 @@ from .streaming import feeds
 
 def raw_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Raw claims as text with missing-value markers as nulls, file order columns kept."""
-    return Sources(spark, folder).raw("claims")
+    return open_sources(spark, folder).raw("claims")
 
 
 def typed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Raw claims with dates, amounts and counts typed, nothing cleansed."""
-    return typed_claims(Sources(spark, folder).raw("claims"))
+    return typed_claims(open_sources(spark, folder).raw("claims"))
 
 
 # ---------------------------------------------------------------- cleansing
 
 def clean_payers(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("payers")
+    return open_sources(spark, folder).clean("payers")
 
 
 def clean_drugs(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("drugs")
+    return open_sources(spark, folder).clean("drugs")
 
 
 def clean_prescribers(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("prescribers")
+    return open_sources(spark, folder).clean("prescribers")
 
 
 def clean_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("patients")
+    return open_sources(spark, folder).clean("patients")
 
 
 def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("claims")
+    return open_sources(spark, folder).clean("claims")
 
 
 def clean_dispensing(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).clean("dispensing_events")
+    return open_sources(spark, folder).clean("dispensing_events")
 
 
 def claim_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed claims counted by status."""
-    claims = Sources(spark, folder).clean("claims")
+    claims = open_sources(spark, folder).clean("claims")
     return claims.groupBy("claim_status").agg(F.count("*").alias("claim_count")).orderBy("claim_status")
 
 
 def etl_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero reject counts of cleansing the six raw tables, by rule label."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     out = None
     for table in cleanse.REJECT_LABELS:
         if not cleanse.REJECT_LABELS[table]:
@@ -85,35 +86,35 @@ def etl_issue_log(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.executive_summary(Sources(spark, folder).clean("claims"))
+    return reports.executive_summary(open_sources(spark, folder).clean("claims"))
 
 
 def monthly_therapy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.monthly_therapy_trend(s.clean("claims"), s.clean("drugs"))
 
 
 def top_drugs_by_paid(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.top_drugs_by_paid(s.clean("claims"), s.clean("drugs"))
 
 
 def denial_reason_share(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.denial_reason_share(s.clean("claims"), s.clean("drugs"))
 
 
 def payer_mix(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.payer_mix(s.clean("claims"), s.clean("payers"))
 
 
 def dispensing_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dispensing_performance(Sources(spark, folder).clean("dispensing_events"))
+    return reports.dispensing_performance(open_sources(spark, folder).clean("dispensing_events"))
 
 
 def patient_refills(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.patient_refills(s.clean("claims"), s.clean("dispensing_events"), s.clean("drugs"))
 
 
@@ -122,31 +123,31 @@ def refill_adherence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_prescribers(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.top_prescribers(s.clean("claims"), s.clean("prescribers"))
 
 
 def claims_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.claims_by_state(s.clean("claims"), s.clean("patients"))
 
 
 def quarterly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quarterly_trend(Sources(spark, folder).clean("claims"))
+    return reports.quarterly_trend(open_sources(spark, folder).clean("claims"))
 
 
 def warehouse_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.warehouse_quality_checks(s.clean("claims"), s.clean("dispensing_events"), s.clean("patients"))
 
 
 def claim_fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.claim_fulfilment_funnel(s.clean("claims"), s.clean("drugs"), s.clean("dispensing_events"))
 
 
 def therapy_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.therapy_episodes(Sources(spark, folder).clean("claims"))
+    return reports.therapy_episodes(open_sources(spark, folder).clean("claims"))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -158,67 +159,64 @@ def _wide(src: Sources) -> DataFrame:
 
 
 def enriched_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return _wide(Sources(spark, folder))
+    return _wide(open_sources(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.filter_options(_wide(Sources(spark, folder)))
+    return dash.filter_options(_wide(open_sources(spark, folder)))
 
 
-def slice_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.slice_claims(_wide(Sources(spark, folder)))
+def slice_claims(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    """The wide view's rows of a selection: ``years``, ``therapy_areas``, ``payer_types`` and ``statuses``, as the datasets below take it too."""
+    return dash.slice_claims(_wide(open_sources(spark, folder)), **selection)
 
 
-def _sliced(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.slice_claims(_wide(Sources(spark, folder)))
+def kpi_cards(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.kpi_cards(slice_claims(spark, folder, **selection))
 
 
-def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.kpi_cards(_sliced(spark, folder))
+def monthly_volume_by_status(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.monthly_volume_by_status(slice_claims(spark, folder, **selection))
 
 
-def monthly_volume_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.monthly_volume_by_status(_sliced(spark, folder))
+def monthly_paid_by_therapy(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.monthly_paid_by_therapy(slice_claims(spark, folder, **selection))
 
 
-def monthly_paid_by_therapy(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.monthly_paid_by_therapy(_sliced(spark, folder))
+def quarterly_billed_vs_paid(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.quarterly_billed_vs_paid(slice_claims(spark, folder, **selection))
 
 
-def quarterly_billed_vs_paid(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.quarterly_billed_vs_paid(_sliced(spark, folder))
+def top_brands_by_paid(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.top_brands_by_paid(slice_claims(spark, folder, **selection))
 
 
-def top_brands_by_paid(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_brands_by_paid(_sliced(spark, folder))
+def denial_rate_by_drug(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.denial_rate_by_drug(slice_claims(spark, folder, **selection))
 
 
-def denial_rate_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.denial_rate_by_drug(_sliced(spark, folder))
+def denial_reason_breakdown(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.denial_reason_breakdown(slice_claims(spark, folder, **selection))
 
 
-def denial_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.denial_reason_breakdown(_sliced(spark, folder))
+def claims_by_therapy(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.claims_by_therapy(slice_claims(spark, folder, **selection))
 
 
-def claims_by_therapy(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.claims_by_therapy(_sliced(spark, folder))
+def paid_by_payer(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.paid_by_payer(slice_claims(spark, folder, **selection))
 
 
-def paid_by_payer(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.paid_by_payer(_sliced(spark, folder))
+def denial_rate_by_payer(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.denial_rate_by_payer(slice_claims(spark, folder, **selection))
 
 
-def denial_rate_by_payer(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.denial_rate_by_payer(_sliced(spark, folder))
-
-
-def insurance_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.insurance_mix(_sliced(spark, folder))
+def insurance_mix(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.insurance_mix(slice_claims(spark, folder, **selection))
 
 
 def enriched_dispensing(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     return dash.enriched_dispensing(src.clean("dispensing_events"), _wide(src))
 
 
@@ -235,26 +233,40 @@ def refill_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.dashboard_quality_checks(_wide(Sources(spark, folder)))
+    return dash.dashboard_quality_checks(_wide(open_sources(spark, folder)))
 
 
 def quality_score(spark: SparkSession, folder: str) -> DataFrame:
     return dash.quality_score(dashboard_quality_checks(spark, folder))
 
 
-def claims_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.claims_sample(_sliced(spark, folder))
+def claims_sample(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    return dash.claims_sample(slice_claims(spark, folder, **selection))
 
 
 def quality_checks_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.quality_checks_by_month(_wide(Sources(spark, folder)))
+    return dash.quality_checks_by_month(_wide(open_sources(spark, folder)))
+
+
+def dashboard_selection_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the totals that answer any selection (``plans.totals``), and returns them."""
+    wh = _warehouse(spark, "dashboard")
+    wh.write("selection_totals", totals.selection_totals(_wide(open_sources(spark, folder))))
+    return wh.read("selection_totals")
+
+
+def patients_by_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores sketches of distinct patients, and answers every single-value selection from them."""
+    wh = _warehouse(spark, "dashboard")
+    wh.write("patient_sketches", totals.patient_sketches(_wide(open_sources(spark, folder))))
+    return totals.patients_by_selection(wh.read("patient_sketches"))
 
 
 # ------------------------------------------------------- quarantine and feed
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row cleansing drops, with its reason, written to a quarantine table."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     out = None
     for table in cleanse.REJECT_LABELS:
         part = cleanse.rejected_rows(src.raw(table), src.staged(table), table)
@@ -265,23 +277,23 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_claims_report(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.late_claims_report(Sources(spark, folder).delivered("claims"))
+    return feed.late_claims_report(open_sources(spark, folder).delivered("claims"))
 
 
 def claim_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.claim_resubmissions(Sources(spark, folder).delivered("claims"))
+    return feed.claim_resubmissions(open_sources(spark, folder).delivered("claims"))
 
 
 def denial_rate_by_payer_and_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.denial_rate_by_payer_and_drug(Sources(spark, folder).clean("claims"))
+    return feed.denial_rate_by_payer_and_drug(open_sources(spark, folder).clean("claims"))
 
 
 def fulfilment_lags(spark: SparkSession, folder: str) -> DataFrame:
-    return dispensing.fulfilment_lags(Sources(spark, folder).clean("dispensing_events"))
+    return dispensing.fulfilment_lags(open_sources(spark, folder).clean("dispensing_events"))
 
 
 def dispensing_from_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return dispensing.dispensing_from_claims(Sources(spark, folder).clean("claims"))
+    return dispensing.dispensing_from_claims(open_sources(spark, folder).clean("claims"))
 
 
 # ---------------------------------------------------------------- integrity
@@ -308,7 +320,7 @@ def _delta_audit(src: Sources, claims: DataFrame | None = None) -> DataFrame:
 
 def claim_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the adjustment batch moves claims between statuses, from its audit rows."""
-    return history.status_changes(_delta_audit(Sources(spark, folder)))
+    return history.status_changes(_delta_audit(open_sources(spark, folder)))
 
 
 def _with_audit(src: Sources) -> dict[str, DataFrame]:
@@ -317,39 +329,39 @@ def _with_audit(src: Sources) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.not_null_violations(_checked(Sources(spark, folder)))
+    return integrity.not_null_violations(_checked(open_sources(spark, folder)))
 
 
 def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.duplicate_key_violations(_checked(Sources(spark, folder)))
+    return integrity.duplicate_key_violations(_checked(open_sources(spark, folder)))
 
 
 def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.check_rule_violations(_with_audit(Sources(spark, folder)))
+    return integrity.check_rule_violations(_with_audit(open_sources(spark, folder)))
 
 
 def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.type_bound_violations(_checked(Sources(spark, folder)))
+    return integrity.type_bound_violations(_checked(open_sources(spark, folder)))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.orphan_references(_checked(Sources(spark, folder)))
+    return integrity.orphan_references(_checked(open_sources(spark, folder)))
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.integrity_report(_with_audit(Sources(spark, folder)))
+    return integrity.integrity_report(_with_audit(open_sources(spark, folder)))
 
 
 def integrity_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Offending rows with the constraint each breaks, written to their own table."""
-    rows = integrity.violation_rows(_with_audit(Sources(spark, folder)))
+    rows = integrity.violation_rows(_with_audit(open_sources(spark, folder)))
     path = f"{run_dir(spark, 'integrity')}/violation_rows"
     rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def load_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.load_gate(integrity.integrity_report(_checked(Sources(spark, folder))))
+    return integrity.load_gate(integrity.integrity_report(_checked(open_sources(spark, folder))))
 
 
 # ------------------------------------------------------ warehouse and history
@@ -368,24 +380,47 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the six raw tables into an empty warehouse; stops at the first refused table."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     return etl.run_load(spark, {t: src.raw(t) for t in LOAD_ORDER}, _warehouse(spark, "warehouse"), AS_OF)
 
 
+def lasting_warehouse_load(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Loads the six tables, then the adjustment batch, into a named warehouse, setting aside rows that break a rule.
+
+    Any job reads the result at ``warehouse:<name>``. Without a name a new one is made up.
+    """
+    src, name = open_sources(spark, folder), name or uuid.uuid4().hex
+    first = lasting.load(named_warehouse(spark, name), {t: src.staged(t) for t in LOAD_ORDER}, T0, CHANGED_BY)
+    second = lasting.load(named_warehouse(spark, name), {"claims": src.staged("claims_delta")}, AS_OF, CHANGED_BY)
+    numbered = lambda run, rows: rows.select(F.lit(run).alias("run_no"), "*")
+    return numbered(1, first).union(numbered(2, second))
+
+
+def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines and cleansed rows of each table of a delivery."""
+    src = open_sources(spark, folder)
+    raw = materialize_all({t: src.raw(t) for t in LOAD_ORDER}, "delivery")
+    rows = []
+    for table, lines in raw.items():
+        files = lines.agg(F.count_distinct("source_file"), F.count("*")).first()
+        rows.append((table, *files, cleanse.clean(lines, table).count()))
+    return spark.createDataFrame(rows, "table_name string, files bigint, lines bigint, clean_rows bigint")
+
+
 def etl_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stops a load while payers are half-written, then reruns all six tables."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     raw = {t: src.raw(t) for t in LOAD_ORDER}
     return etl.rerun_after_stop(spark, raw, _warehouse(spark, "warehouse"), "payers", T0, AS_OF)
 
 
 def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     return etl.roundtrip(spark, src.clean_all(), _warehouse(spark, "warehouse"), T0)
 
 
 def claims_delta_merge(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     merged, _ = etl.delta_merge(
         _warehouse(spark, "warehouse"), src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, LAST_LOG_ID
     )
@@ -393,7 +428,7 @@ def claims_delta_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_delta_audit(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     _, audit = etl.delta_merge(
         _warehouse(spark, "warehouse"), src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, LAST_LOG_ID
     )
@@ -402,7 +437,7 @@ def claims_delta_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_delete_with_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Deletes every Reversed claim with a DELETE audit row, unless an event refers to one."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     claims = src.clean("claims")
     ids = claims.where(F.col("claim_status") == "Reversed").select("claim_id")
     return etl.delete_claims(
@@ -412,7 +447,7 @@ def claims_delete_with_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
     """Claims rebuilt from the audit log (initial load at T0, adjustments at AS_OF) as of ``at``."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     initial = history.insert_audit(
         history.stamp(src.clean("claims"), history.ts(T0), history.ts(T0)), "claim_id", history.ts(T0), CHANGED_BY, LAST_LOG_ID
     )
@@ -424,14 +459,14 @@ def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> Data
 
 
 def claims_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return etl.backfill_by_day(spark, Sources(spark, folder).raw("claims"), _warehouse(spark, "backfill"))
+    return etl.backfill_by_day(spark, open_sources(spark, folder).raw("claims"), _warehouse(spark, "backfill"), complete=True)
 
 
 # ----------------------------------------------------------------- exports
 
 def warehouse_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes each cleansed table as a CSV folder with header; counts the rows read back."""
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     root = run_dir(spark, "csv_export")
     out = []
     for table in LOAD_ORDER:
@@ -447,9 +482,7 @@ def warehouse_jdbc_export(spark: SparkSession, folder: str, url: str | None = No
     Without ``url`` the database is an in-memory Derby database inside this
     process, which only a local session (driver and executors in one JVM) sees.
     """
-    import uuid
-
-    src = Sources(spark, folder)
+    src = open_sources(spark, folder)
     db = exports.Database(spark, url or f"jdbc:derby:memory:rxledger_{uuid.uuid4().hex};create=true")
     out = [(t, db.upsert(src.clean(t), t, TABLES[t].key, [k.column for k in TABLES[t].foreign_keys])) for t in LOAD_ORDER]
     return spark.createDataFrame(out, "table_name string, rows_sent bigint")
@@ -458,35 +491,35 @@ def warehouse_jdbc_export(spark: SparkSession, folder: str, url: str | None = No
 # ------------------------------------------------------- sketches and models
 
 def approx_distinct_patients_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return approx.approx_distinct_patients_by_month(s.clean("claims"), s.clean("drugs"))
 
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_delivery_quantiles(Sources(spark, folder).clean("dispensing_events"))
+    return approx.approx_delivery_quantiles(open_sources(spark, folder).clean("dispensing_events"))
 
 
 def approx_top_drugs(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_drugs(Sources(spark, folder).clean("claims"))
+    return approx.approx_top_drugs(open_sources(spark, folder).clean("claims"))
 
 
 def denial_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.denial_risk_scores(_wide(Sources(spark, folder)))
+    return risk.denial_risk_scores(_wide(open_sources(spark, folder)))
 
 
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return risk.late_delivery_risk(s.clean("dispensing_events"), s.clean("claims"), s.clean("drugs"))
 
 
 # ------------------------------------------------------------------ suites
 
 def report_suite_run(spark: SparkSession, folder: str) -> DataFrame:
-    return suites.report_suite_run(spark, Sources(spark, folder).clean_all(), _warehouse(spark, "reports"))
+    return suites.report_suite_run(spark, open_sources(spark, folder).clean_all(), _warehouse(spark, "reports"))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return suites.dashboard_refresh(spark, Sources(spark, folder).clean_all(), _warehouse(spark, "dashboard"))
+    return suites.dashboard_refresh(spark, open_sources(spark, folder).clean_all(), _warehouse(spark, "dashboard"))
 
 
 # ---------------------------------------------------------------- streams
@@ -518,10 +551,10 @@ def dispensing_sla_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def prescriber_npi_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """NPIs shared by several cleansed prescribers, listing who holds each."""
-    return integrity.npi_conflicts(Sources(spark, folder).clean("prescribers"))
+    return integrity.npi_conflicts(open_sources(spark, folder).clean("prescribers"))
 
 
 def payer_denial_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly claims and denial rate per payer."""
-    s = Sources(spark, folder)
+    s = open_sources(spark, folder)
     return reports.payer_denial_trend(s.clean("claims"), s.clean("payers"))

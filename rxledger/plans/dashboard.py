@@ -194,7 +194,7 @@ def denial_rate_by_drug(sliced: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _with_share(counted: DataFrame, count_col: str) -> DataFrame:
+def with_share(counted: DataFrame, count_col: str) -> DataFrame:
     # One row per group reaches the window, so its single partition stays small.
     total = F.sum(count_col).over(Window.partitionBy())
     return counted.withColumn("share_pct", share_pct(count_col, total))
@@ -205,12 +205,12 @@ def denial_reason_breakdown(sliced: DataFrame) -> DataFrame:
         sliced.where(status_is(DENIED) & F.col("denial_reason").isNotNull())
         .groupBy(F.col("denial_reason").alias("reason")).agg(F.count("*").alias("count"))
     )
-    return _with_share(counted, "count").orderBy(F.col("count").desc(), "reason")
+    return with_share(counted, "count").orderBy(F.col("count").desc(), "reason")
 
 
 def claims_by_therapy(sliced: DataFrame) -> DataFrame:
     counted = sliced.where(F.col("therapy_area").isNotNull()).groupBy("therapy_area").agg(F.count("*").alias("claims"))
-    return _with_share(counted, "claims").orderBy(F.col("claims").desc(), "therapy_area")
+    return with_share(counted, "claims").orderBy(F.col("claims").desc(), "therapy_area")
 
 
 def paid_by_payer(sliced: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def delivery_method_mix(dispensing: DataFrame) -> DataFrame:
         dispensing.where(F.col("delivery_method").isNotNull())
         .groupBy(F.col("delivery_method").alias("method")).agg(F.count("*").alias("count"))
     )
-    return _with_share(counted, "count").orderBy(F.col("count").desc(), "method")
+    return with_share(counted, "count").orderBy(F.col("count").desc(), "method")
 
 
 def refill_histogram(dispensing: DataFrame, max_bins: int = 10) -> DataFrame:

@@ -220,8 +220,11 @@ def backfilled_claims(wh: Warehouse) -> DataFrame:
     return latest.select("claim_id", *[f"latest.{c}" for c in names], "first_loaded", "last_loaded")
 
 
-def backfill_by_day(spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, through: date | None = None) -> DataFrame:
-    """Applies the daily batches of the raw feed that are not applied yet, up to the day ``through``.
+def backfill_by_day(spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, through: date | None = None, complete: bool = False) -> DataFrame:
+    """Applies the daily batches of the raw feed that are not applied yet.
+
+    Days up to ``through`` count as delivered in full. Without it the newest
+    day may still get lines, so it is left for a later run unless ``complete``.
 
     Every day is cleansed on its own, so the first line of a claim counts once
     a day. All days of a run are cleansed side by side in one job and stored
@@ -235,8 +238,10 @@ def backfill_by_day(spark: SparkSession, raw_claims: DataFrame, wh: Warehouse, t
     lines = raw_claims
     if last is not None:
         lines = lines.where(F.col("received_at") >= F.lit(last + timedelta(days=1)).cast("timestamp_ntz"))
-    if through is not None:
-        lines = lines.where(F.col("received_at") < F.lit(through + timedelta(days=1)).cast("timestamp_ntz"))
+    newest = None if complete or through is not None else raw_claims.agg(F.to_date(F.max("received_at"))).first()[0]
+    end = through + timedelta(days=1) if through is not None else newest
+    if end is not None:
+        lines = lines.where(F.col("received_at") < F.lit(end).cast("timestamp_ntz"))
     days = wh.stage("backfill_days", lines.select(day.alias("day")).distinct())
     applied = wh.read_version("backfill_days", days).count()
     if applied:

@@ -8,6 +8,10 @@ name, normalise header spelling, and turn missing-value markers into nulls.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +82,51 @@ def read_csv_extract(spark: SparkSession, path: str, table: str | None = None, m
     return out
 
 
+#: Most columns of a delivered file.
+MOST_FIELDS = 64
+
+
+def _bound(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Picks the named columns of each file by its own header, which is the file's first record, and numbers its lines."""
+    path, places, line = None, [], 0
+    for batch in batches:
+        paths = batch.column("path").dictionary_encode()
+        code = np.asarray(paths.indices)
+        begins = np.append(0, np.flatnonzero(np.diff(code)) + 1) if code.size else code
+        for a, b in zip(begins.tolist(), [*begins[1:].tolist(), code.size]):
+            run, own = batch.slice(a, b - a), paths.dictionary[int(code[a])].as_py()
+            if own != path:
+                header = [(run.column(k)[0].as_py() or "").strip("\ufeff \t\r\n").lower() for k in range(MOST_FIELDS)]
+                missing = [n for n in names if n not in header]
+                if missing:
+                    raise ValueError(f"{own} has no column {', '.join(missing)}")
+                path, places, line, run = own, [header.index(n) for n in names], 0, run.slice(1)
+            numbers = pa.array(np.arange(line + 1, line + 1 + run.num_rows, dtype=np.int32))
+            line += run.num_rows
+            yield pa.RecordBatch.from_arrays([*(run.column(k) for k in places), run.column("source_file"), numbers], [*names, "source_file", "line_no"])
+
+
+def read_csv_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Delivered CSV files of one table as text, with ``source_file`` and ``line_no``.
+
+    Columns are bound by the header of each file, so files may order them
+    differently; case and outer white space of the names make no difference,
+    other columns are ignored. Quoted fields keep line breaks and quotes. A
+    file without one of the columns fails the job. A file that lies in a folder
+    ``source_file=<name>`` goes by that name. Each file is read in one piece, as
+    only its beginning tells whether a line break is quoted.
+    """
+    fields = ", ".join(f"_f{k} string" for k in range(MOST_FIELDS))
+    lines = (
+        spark.read.schema(f"{fields}, source_file string").option("header", False).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+    )
+    named = lines.select(
+        *[f"_f{k}" for k in range(MOST_FIELDS)], F.coalesce("source_file", "_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("path"))
+    columns = ", ".join(f"{c} string" for c in spec.raw_columns)
+    return named.mapInArrow(lambda batches: _bound(batches, spec.raw_columns), f"{columns}, source_file string, line_no int")
+
+
 def typed_claims(raw_claims: DataFrame) -> DataFrame:
     """Raw claims with types for the dashboard, cleansing nothing.
 

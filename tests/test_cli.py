@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rxledger.__main__ import job_names, main
+from rxledger.__main__ import job_names, main, parsed
 
 
 def test_lists_every_job(capsys):
@@ -16,3 +16,9 @@ def test_lists_every_job(capsys):
 def test_unknown_job_is_a_usage_error(capsys):
     assert main(["no_such_job", "/nowhere"]) == 2
     assert "usage" in capsys.readouterr().err
+
+
+def test_dashboard_jobs_take_a_selection(capsys):
+    assert parsed(["kpi_cards", "/feed", "--years", "2023", "2024", "--statuses"]) == ("kpi_cards", "/feed", {"years": [2023, 2024], "statuses": []})
+    assert main(["top_prescribers", "/feed", "--years", "2023"]) == 2
+    assert "takes no selection" in capsys.readouterr().err

@@ -170,12 +170,13 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
         {"claim_id": "CLM000000001", "claim_status": "bad", "received_at": day(4)},
         {"claim_id": None, "received_at": day(4)},
     ])
-    whole = etl.backfill_by_day(spark, lines, Warehouse(spark, f"{scratch}/a"))
+    whole = etl.backfill_by_day(spark, lines, Warehouse(spark, f"{scratch}/a"), complete=True)
     wh = Warehouse(spark, f"{scratch}/b")
     for d in (1, 2, 2):
         etl.backfill_by_day(spark, lines, wh, through=dt.date(2023, 3, d))
     assert sorted(r.day.day for r in wh.read("backfill_days").collect()) == [1, 2]
-    resumed = etl.backfill_by_day(spark, lines, wh)
+    etl.backfill_by_day(spark, lines.where("received_at < timestamp_ntz'2023-03-04 00:00:00' and coalesce(paid_amount_usd, '') <> '5'"), wh)
+    resumed = etl.backfill_by_day(spark, lines, wh, complete=True)
     assert sorted(r.day.day for r in wh.read("backfill_days").collect()) == [1, 2, 3, 4]
     expect = {
         "CLM000000001": ("2.00", dt.date(2023, 3, 1), dt.date(2023, 3, 2)),
