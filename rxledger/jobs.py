@@ -547,6 +547,17 @@ def dispensing_sla_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.dispensing_sla(spark, feeds.feed_stream(spark, folder, "dispensing_events"), wh, checkpoint)
 
 
+def claims_stream_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the lines of both feeds trail the newest one, per day of landing, to size watermarks."""
+    wh, checkpoint = _stream_run(spark, "ingest_lag")
+    landings = spark.read.parquet(f"{folder}/feed_landings.parquet")
+    claims, events = (
+        feeds.ingest_lag(feeds.feed_stream(spark, folder, t), landings, wh, f"{checkpoint}/{t}", f"{t}_lines").select(F.lit(t).alias("table_name"), "*")
+        for t in ("claims", "dispensing_events")
+    )
+    return claims.union(events)
+
+
 # ------------------------------------------------------------ added reports
 
 def prescriber_npi_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-RAW_TABLES = ("payers", "drugs", "prescribers", "patients", "claims", "claims_delta", "dispensing_events")
+RAW_TABLES = ("payers", "drugs", "prescribers", "patients", "claims", "claims_delta", "dispensing_events", "feed_landings")
 
 
 def _statements() -> dict[str, Path]:
     found: dict[str, Path] = {}
-    for folder in ("operators", "plans"):
+    for folder in ("operators", "plans", "streaming"):
         for path in sorted((HERE / folder).glob("*.sql")):
             if path.stem != "cleansed_tables":
                 found[path.stem] = path

@@ -7,7 +7,8 @@ can be corrected and sent again. Parents are loaded first: a row whose parent
 was set aside is set aside too, so the stored tables never break a rule.
 
 A table, its audit rows and its rows set aside are published by one commit. A
-load that stops part-way can be repeated.
+load that stops part-way can be repeated. Claims and dispensing events are
+stored in buckets, so a small batch rewrites a small part of them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ..model import LOAD_ORDER, TABLES
 from ..operators import cleanse, history, integrity
 from ..session import materialize
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Warehouse, bucket_of
 from .etl import last_log_id
 
 LOADED = "table_name string, rows_inserted bigint, rows_updated bigint, rows_set_aside bigint"
@@ -58,7 +59,8 @@ def load_table(wh: Warehouse, table: str, staged: DataFrame, as_of: datetime, ch
     checked = materialize(with_broken_rules(staged, table, wh), f"lasting/{table}")
     good = F.size("broken_rules") == 0
     batch = checked.where(good).select(*spec.column_names)
-    stored = wh.read(table, spec.stored_schema)
+    touched = [r[0] for r in batch.select(bucket_of(spec.key)).distinct().collect()] if spec.feed else None
+    stored = wh.read(table, spec.stored_schema, touched)
     updated = batch.join(stored.select(spec.key), spec.key, "left_semi").count()
     rows = checked.agg(F.count("*"), F.count_if(good)).first()
     entries = []
@@ -67,7 +69,10 @@ def load_table(wh: Warehouse, table: str, staged: DataFrame, as_of: datetime, ch
         entries.append(("audit_log", wh.stage("audit_log", audit), "append", rows[1]))
     else:
         merged = history.upsert(stored, batch, spec.key, as_of=at)
-    entries.append((table, wh.stage(table, merged), "snapshot", wh.rows(table) + rows[1] - updated))
+    if spec.feed:
+        entries += wh.stage_buckets(table, merged, spec.key)
+    else:
+        entries.append((table, wh.stage(table, merged), "snapshot", wh.rows(table) + rows[1] - updated))
     aside = checked.where(~good).select(
         F.lit(table).alias("table_name"), F.col(spec.key).alias("key_value"), "broken_rules", *cleanse.ORDER,
         history.image(spec.column_names).alias("row"), at.alias("set_aside_at"))

@@ -11,6 +11,10 @@ so they become visible together.
 Tables written in ``append`` mode (the audit and issue logs) are the union of
 all their committed parts; nothing already committed is ever rewritten.
 
+A large table that small batches change can be written in buckets of its key.
+A change then rewrites only the buckets that hold its keys; the table is the
+latest version of each bucket.
+
 A ``Warehouse`` object is meant to be the only writer of its folder while it
 lives: it reads the commit log once and then keeps it current with its own
 commits.
@@ -22,9 +26,13 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Buckets of a table. Stored tables depend on it.
+BUCKETS = 64
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -36,6 +44,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,29 +78,36 @@ class Warehouse:
         self._log = self.commits() + frame.collect()
 
     # ---------------------------------------------------------------- tables
-    def stage(self, table: str, df: DataFrame) -> str:
+    def stage(self, table: str, df: DataFrame, by: str | None = None) -> str:
         """Writes ``df`` as a new, not yet visible version of ``table``; returns the version."""
         version = f"v-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{table}/{version}")
+        df.write.parquet(f"{self.root}/{table}/{version}", partitionBy=by)
         return version
 
+    def stage_buckets(self, table: str, df: DataFrame, key: str) -> list[tuple[str, str, str, int]]:
+        """Writes ``df`` as new, not yet visible versions of its keys' buckets; returns the entries to commit."""
+        version = self.stage(table, df.withColumn("bucket", bucket_of(key)).hint("rebalance", "bucket"), by="bucket")
+        counts = self.read_version(table, version).groupBy("bucket").count().collect()
+        return [(table, f"{version}/bucket={b}", "bucket", n) for b, n in counts]
+
     def read_version(self, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}/{version}")
 
     def versions(self, table: str) -> list[str]:
-        """Committed versions that make up the current table (one, or all parts of a log)."""
+        """Committed versions that make up the current table (one, all parts of a log, or the last of each bucket)."""
         mine = [r for r in self.commits() if r.table_name == table]
         if not mine:
             return []
         last_snapshot = max((i for i, r in enumerate(mine) if r.mode == "snapshot"), default=-1)
         start = max(last_snapshot, 0)
-        return [r.version for r in mine[start:]]
+        return list({r.version.partition("/")[2] or r.version: r.version for r in mine[start:]}.values())
 
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        versions = self.versions(table)
+    def read(self, table: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The current table, or only some buckets of it."""
+        versions = [v for v in self.versions(table) if buckets is None or int(v.rpartition("=")[2]) in buckets]
         if not versions:
             if schema is None:
                 raise KeyError(f"table {table} has no committed version")

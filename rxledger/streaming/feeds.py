@@ -22,6 +22,8 @@ snapshot and the parts after it.
   of arrival. What counts of each line is stored under its file and number, so
   copies count once however far apart they are delivered, and files may land
   in any order.
+* ``ingest_lag`` measures how far arrivals trail the newest line, by the days on
+  which files landed.
 * ``dispensing_sla`` keeps the first arriving line of each dispense id, drops
   events reported 31 or more days after dispensing, and derives per
   (dispense date, method) counts; a day is final once arrivals have moved 31
@@ -30,7 +32,7 @@ snapshot and the parts after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,44 +137,63 @@ def ingest_claims(
     return current_claims(wh, table).select(*INGEST_COLUMNS, "last_received_at")
 
 
-# ---------------------------------------------------------- arrival monitor
+# ---------------------------------------------------------- lines that arrived
 
-MONITOR_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("invalid", T.BooleanType()), T.StructField("late", T.BooleanType()),
-])
+LINE = ["source_file", "line_no"]
 
 
-def monitor_arrivals(
-    spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_arrivals",
-    late_after_days: int = 30, compact_every: int = 16,
-) -> DataFrame:
-    """Hourly arrival counts, kept current as the stream runs.
+def store_lines(lines: DataFrame, wh: Warehouse, checkpoint: str, table: str, compact_every: int = 16) -> DataFrame:
+    """Streams ``lines`` into ``table`` and returns what is stored there, each line once, however often it was delivered.
 
-    Each micro-batch appends its lines, reduced to what is counted; every
-    ``compact_every`` parts, copies are dropped from what is stored.
+    Each micro-batch appends its lines; every ``compact_every`` parts, copies
+    are dropped from what is stored.
     """
-    status = strip("claim_status")
-    line = ["source_file", "line_no"]
-    counted = lines.select(
-        *line, F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"),
-        (~F.coalesce(status.isin(*CLAIM_STATUSES), F.lit(False))).alias("invalid"),
-        F.coalesce(F.datediff(F.to_date("received_at"), iso_date_or_null("service_date")) > late_after_days, F.lit(False)).alias("late"),
-    )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(spark, checkpoint, batch_id)
+        tag = _batch_tag(wh.spark, checkpoint, batch_id)
         if tag in _applied_batches(wh, table):
             return
-        own = batch.dropDuplicates(line)
+        own = batch.dropDuplicates(LINE)
         if len(wh.versions(table)) >= compact_every:
-            version, mode = wh.stage(table, wh.read(table, MONITOR_SCHEMA).unionByName(own).dropDuplicates(line)), "snapshot"
+            version, mode = wh.stage(table, wh.read(table, lines.schema).unionByName(own).dropDuplicates(LINE)), "snapshot"
         else:
             version, mode = wh.stage(table, own), "append"
         wh.commit([(table, version, mode, wh.read_version(table, version).count())], note=tag)
 
-    _run(counted, apply, checkpoint)
-    return wh.read(table, MONITOR_SCHEMA).dropDuplicates(line).groupBy("window_start").agg(
+    _run(lines, apply, checkpoint)
+    return wh.read(table, lines.schema).dropDuplicates(LINE)
+
+
+def ingest_lag(lines: DataFrame, landings: DataFrame, wh: Warehouse, checkpoint: str, table: str) -> DataFrame:
+    """How far arrival times trail the newest line seen, per day on which files of the feed landed.
+
+    ``landings`` says when each file could be read (``file_name, landed_at``);
+    files without a landing are left out. The newest arrival is carried from
+    day to day, so a file that lands late shows how long a watermark would have to wait for it.
+    """
+    stored = store_lines(lines.select(*LINE, "received_at"), wh, checkpoint, table)
+    files = stored.groupBy("source_file").agg(F.count("*").alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    days = files.join(landings, files["source_file"] == landings["file_name"]).groupBy(F.to_date("landed_at").alias("batch_date")).agg(
+        F.count("*").alias("files"), F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max("last").alias("last"))
+    # One row for each day reaches the window.
+    newest = F.max("last").over(Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seconds = F.expr("(timestampdiff(MICROSECOND, first, newest_received_at) + 999999) div 1000000")
+    return days.withColumn("newest_received_at", newest).select("batch_date", "files", "lines", "newest_received_at", seconds.alias("max_lag_seconds"))
+
+
+# ---------------------------------------------------------- arrival monitor
+
+def monitor_arrivals(
+    spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_arrivals",
+    late_after_days: int = 30, compact_every: int = 16,
+) -> DataFrame:
+    """Hourly arrival counts, kept current as the stream runs. Of each line only what is counted is stored."""
+    status = strip("claim_status")
+    counted = lines.select(
+        *LINE, F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"),
+        (~F.coalesce(status.isin(*CLAIM_STATUSES), F.lit(False))).alias("invalid"),
+        F.coalesce(F.datediff(F.to_date("received_at"), iso_date_or_null("service_date")) > late_after_days, F.lit(False)).alias("late"),
+    )
+    return store_lines(counted, wh, checkpoint, table, compact_every).groupBy("window_start").agg(
         F.count("*").alias("lines"), F.count_if("invalid").alias("invalid_status_lines"), F.count_if("late").alias("late_lines"),
     ).orderBy("window_start")
 

@@ -78,6 +78,18 @@ def test_later_loads_update_the_same_warehouse_and_can_be_repeated(spark, loaded
     assert jobs.load_gate(spark, f"warehouse:{root}").where("not accepted").isEmpty()
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, loaded):
+    root = loaded[0].root.rsplit("/", 1)[1]
+    lasting.load(named_warehouse(spark, root), {"claims": _staged(spark, "claims", [_claim(f"CB{k}") for k in range(100)])}, LATER)
+    before = set(named_warehouse(spark, root).versions("claims"))
+    assert lasting.load(named_warehouse(spark, root), {"claims": _staged(spark, "claims", [_claim("CB7", paid_amount_usd="3")])}, LATER).first().rows_updated == 1
+    after = named_warehouse(spark, root)
+    assert len(set(after.versions("claims")) - before) == 1 < len(before) == len(after.versions("claims"))
+    rows = {r.claim_id: r.paid_amount_usd for r in after.read("claims").where("claim_id like 'CB%'").collect()}
+    assert len(rows) == 100 and [k for k, paid in rows.items() if paid == 3] == ["CB7"]
+    assert after.rows("claims") == after.read("claims").count()
+
+
 def test_an_npi_of_a_stored_prescriber_is_taken(spark, loaded):
     root = loaded[0].root.rsplit("/", 1)[1]
     batch = _staged(spark, "prescribers", [{"prescriber_id": "PR8", "npi": "1", "specialty": "Oncology", "state": "NY"}])
