@@ -150,6 +150,12 @@ def therapy_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.therapy_episodes(open_sources(spark, folder).clean("claims"))
 
 
+def enrolment_at_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims with the plan and state their patients had when served, from all enrolment lines."""
+    s = open_sources(spark, folder)
+    return reports.enrolment_at_service(s.clean("claims"), cleanse.enrolments(s.raw("patients")))
+
+
 # ---------------------------------------------------------------- dashboard
 
 def _wide(src: Sources) -> DataFrame:

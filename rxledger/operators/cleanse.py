@@ -233,6 +233,12 @@ def clean(raw: DataFrame, table: str, cold_chain_brands: Sequence[str] = COLD_CH
     return kept(stage(raw, table, cold_chain_brands), table)
 
 
+def enrolments(raw_patients: DataFrame) -> DataFrame:
+    """All valid enrolments of every patient instead of only the first line: one per patient and enrollment date."""
+    lines = parse_rows(raw_patients, "patients").where(F.col(REJECT).isNull()).dropna(subset=["patient_id", "enrollment_date"])
+    return keep_first(lines, ["patient_id", "enrollment_date"])
+
+
 def issue_counts(staged: DataFrame) -> DataFrame:
     """(check, issue_count) for every reject rule that removed at least one row."""
     return (

@@ -297,3 +297,19 @@ def therapy_episodes(claims: DataFrame, max_gap_days: int = 30) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def enrolment_at_service(claims: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Every claim with the plan and state its patient had on the service date; null before the first enrolment.
+
+    ``enrolments`` has one row per patient and ``enrollment_date``. Each holds
+    until the patient's next, so a claim matches one at most, and a patient
+    with very many claims is split like any skewed join key.
+    """
+    following = F.lead("enrollment_date").over(Window.partitionBy("patient_id").orderBy("enrollment_date"))
+    periods = enrolments.select(F.col("patient_id").alias("enrolled"), "enrollment_date", "insurance_type", "state", following.alias("until"))
+    held = (
+        (F.col("patient_id") == F.col("enrolled")) & (F.col("service_date") >= F.col("enrollment_date"))
+        & (F.col("until").isNull() | (F.col("service_date") < F.col("until")))
+    )
+    return claims.select("claim_id", "patient_id", "service_date").join(periods, held, "left").drop("enrolled", "until")
