@@ -311,7 +311,12 @@ def _checked(src: Sources) -> dict[str, DataFrame]:
     below the session's shared folder; every check then scans the stored rows
     instead of repeating the cleansing.
     """
-    return materialize_all({t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}, "checked")
+    return materialize_all(_cleansed(src), "checked")
+
+
+def _cleansed(src: Sources) -> dict[str, DataFrame]:
+    """The rows of ``_checked`` without storing them, for checks that read each table once."""
+    return {t: src.staged(t).where(F.col(cleanse.REJECT).isNull()) for t in LOAD_ORDER}
 
 
 def _delta_audit(src: Sources, claims: DataFrame | None = None) -> DataFrame:
@@ -335,19 +340,20 @@ def _with_audit(src: Sources) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.not_null_violations(_checked(open_sources(spark, folder)))
+    return integrity.not_null_violations(_cleansed(open_sources(spark, folder)))
 
 
 def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.duplicate_key_violations(_checked(open_sources(spark, folder)))
+    return integrity.duplicate_key_violations(_cleansed(open_sources(spark, folder)))
 
 
 def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.check_rule_violations(_with_audit(open_sources(spark, folder)))
+    src = open_sources(spark, folder)
+    return integrity.check_rule_violations({**_cleansed(src), "audit_log": _delta_audit(src)})
 
 
 def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.type_bound_violations(_checked(open_sources(spark, folder)))
+    return integrity.type_bound_violations(_cleansed(open_sources(spark, folder)))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:

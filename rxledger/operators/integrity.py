@@ -168,6 +168,27 @@ def integrity_report(tables: Mapping[str, DataFrame], parents: Mapping[str, Data
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
+def batch_report(table: str, batch: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The report that the table would get after an upsert of ``batch``, from the batch's own rows and keys.
+
+    Stored rows broke no rule when they were loaded, and an upsert removes no
+    parent, so only rows of the batch can break one. For a unique column other
+    than the key, the stored rows that hold one of the batch's values are looked up.
+    """
+    spec = _spec(table)
+    holders = []
+    for name, column in spec.unique:
+        rows = batch.select(column, spec.key) if column != spec.key else batch.select(column)
+        if column != spec.key:
+            others = stored.select(column, spec.key).join(batch.select(column).distinct(), column, "left_semi")
+            rows = rows.unionByName(others.join(batch.select(spec.key), spec.key, "left_anti"))
+        holders.append(_repeated_values(rows, column).agg(F.count("*").alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations", F.lit("unique").alias("kind")))
+    orphans = orphan_references({table: batch}, parents)
+    parts = [_row_rule_counts(table, batch, ROW_KINDS), *holders, None if orphans is None else orphans.withColumn("kind", F.lit("foreign_key"))]
+    return _union(parts).withColumn("passed", F.col("violations") == 0)
+
+
 def violation_rows(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per (offending row, broken constraint) with the row's key text; one scan per table finds all broken row rules."""
     parents = tables if parents is None else parents

@@ -1,10 +1,10 @@
 """Loading raw extracts into the versioned warehouse.
 
 ``run_load`` loads the six tables in key order. For each table it cleanses the
-raw extract, upserts the batch over the table's current version into a new,
-not yet visible version, validates that version (every integrity rule, with
-foreign keys against the tables already loaded) and commits it only when it
-breaks no rule. A refused table changes nothing and ends the run; tables
+raw extract, checks the batch (every integrity rule that its rows can break, with
+unique values against the stored rows and foreign keys against the tables
+already loaded) and, only if it breaks none, upserts it over the table's
+current version into a new version and commits that. A refused table changes nothing and ends the run; tables
 loaded before it stay. Claims get audit rows (INSERT for new claims, UPDATE for
 reloaded ones) committed together with the claims version, and reject counts
 go to an append-only issue log.
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..model import AUDIT_COLUMNS, LOAD_ORDER, TABLES
 from ..operators import cleanse, history, integrity
+from ..session import materialize
 from ..sources.warehouse import Warehouse
 
 STATUS_SCHEMA = "table_name string, status string, rows_loaded bigint"
@@ -47,50 +48,31 @@ def last_log_id(wh: Warehouse) -> int:
     return int(value or 0)
 
 
-def _range_violations(table: str, checked: DataFrame) -> int:
-    counts = integrity.type_bound_violations({table: checked})
-    return int(counts.where(F.col("constraint_name").endswith("_range")).agg(F.sum("violations")).first()[0] or 0)
-
-
 def load_table(
     wh: Warehouse, table: str, staged: DataFrame, loaded: dict[str, DataFrame], as_of: datetime,
     changed_by: str, stop_before_commit: bool = False,
 ) -> tuple[str, int | None]:
-    """Cleansed batch → upsert → validate → commit; returns (status, rows loaded)."""
-    spec = TABLES[table]
-    at = history.ts(as_of)
-    staged = staged.persist()
-    try:
-        return _load_staged(wh, table, spec, staged, loaded, at, changed_by, stop_before_commit)
-    finally:
-        staged.unpersist()
-
-
-def _load_staged(wh, table, spec, staged, loaded, at, changed_by, stop_before_commit):
-    batch = cleanse.kept(staged, table)
-    checked = staged.where(F.col(cleanse.REJECT).isNull())
+    """Validate a cleansed batch → upsert → commit; returns (status, rows loaded)."""
+    spec, at = TABLES[table], history.ts(as_of)
     current = wh.read(table, spec.stored_schema)
-    audit = None
+    parents = {p: loaded[p] for p in loaded if p != table}
+    report = integrity.batch_report(table, staged.where(F.col(cleanse.REJECT).isNull()), current, parents)
+    if report.where("violations > 0").count():
+        return "refused", None
+    batch = cleanse.kept(staged, table)
+    entries = []
     if table == "claims":
         merged, audit = history.audited_upsert(current, batch, spec.key, at, changed_by, last_log_id(wh))
+        version = wh.stage("audit_log", audit)
+        entries.append(("audit_log", version, "append", wh.read_version("audit_log", version).count()))
     else:
         merged = history.upsert(current, batch, spec.key, as_of=at)
     version = wh.stage(table, merged)
-    produced = wh.read_version(table, version)
-    parents = {p: loaded[p] for p in loaded if p != table}
-    report = integrity.integrity_report({table: produced}, parents)
-    violations = int(report.agg(F.sum("violations")).first()[0] or 0) + _range_violations(table, checked)
-    if violations:
-        return "refused", None
-    rows = batch.count()
-    entries = [(table, version, "snapshot", produced.count())]
-    if audit is not None:
-        audit_version = wh.stage("audit_log", audit)
-        entries.append(("audit_log", audit_version, "append", wh.read_version("audit_log", audit_version).count()))
+    entries.append((table, version, "snapshot", wh.read_version(table, version).count()))
     if stop_before_commit:
         raise StopRun(table)
     wh.commit(entries, note=f"load {table}")
-    return "loaded", rows
+    return "loaded", batch.count()
 
 
 def run_load(
@@ -106,7 +88,8 @@ def run_load(
         if refused:
             results.append((table, "not_run", None))
             continue
-        staged = cleanse.stage(raw[table], table)
+        # Stored once: the checks, the upsert and the issue log all read it.
+        staged = materialize(cleanse.stage(raw[table], table), f"load/{table}")
         issues.append(cleanse.issue_counts(staged))
         status, rows = load_table(
             wh, table, staged, loaded, as_of, changed_by, stop_before_commit=(table == stop_before_commit_of)

@@ -19,15 +19,14 @@ batch costs what its own rows cost, not what the stored table holds) and
 compacts the parts into a snapshot every few batches; readers reduce the
 snapshot and the parts after it.
 * ``monitor_arrivals`` counts lines, invalid statuses and late lines per hour
-  of arrival. What counts of each line is stored under its file and number, so
-  copies count once however far apart they are delivered, and files may land
-  in any order.
+  of arrival. Each batch adds what its new lines count; copies count once
+  however far apart they are delivered, and files may land in any order.
 * ``ingest_lag`` measures how far arrivals trail the newest line, by the days on
   which files landed.
-* ``dispensing_sla`` keeps the first arriving line of each dispense id, drops
-  events reported 31 or more days after dispensing, and derives per
-  (dispense date, method) counts; a day is final once arrivals have moved 31
-  days past it, since no later line can still count for it.
+* ``dispensing_sla`` counts the first arriving line of each dispense id per
+  (dispense date, method), unless it is reported 31 or more days after
+  dispensing. A day is final, and its events are let go, once arrivals have
+  moved 31 days past it, since no later line can still count for it.
 """
 
 from __future__ import annotations
@@ -40,6 +39,7 @@ from ..functions.measures import pct
 from ..functions.text import iso_date_or_null, strip
 from ..model import CLAIM_STATUSES, CLAIMS, DISPENSING
 from ..operators import cleanse
+from ..session import materialize
 from ..sources.raw import bind_raw
 from ..sources.warehouse import Warehouse
 
@@ -182,20 +182,51 @@ def ingest_lag(lines: DataFrame, landings: DataFrame, wh: Warehouse, checkpoint:
 
 # ---------------------------------------------------------- arrival monitor
 
+ARRIVED_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("invalid", T.BooleanType()), T.StructField("late", T.BooleanType()),
+])
+
+
 def monitor_arrivals(
     spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claims_arrivals",
-    late_after_days: int = 30, compact_every: int = 16,
+    late_after_days: int = 30,
 ) -> DataFrame:
-    """Hourly arrival counts, kept current as the stream runs. Of each line only what is counted is stored."""
+    """Hourly arrival counts, kept current as the stream runs.
+
+    A micro-batch counts its own new lines only and stores what they add to
+    their hours, so an hour that gets no more lines is never counted again.
+    A copy arrives in the hour of its first line, so copies are looked for only
+    in the hours that the batch spans.
+    """
     status = strip("claim_status")
-    counted = lines.select(
+    arrived = lines.select(
         *LINE, F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"),
         (~F.coalesce(status.isin(*CLAIM_STATUSES), F.lit(False))).alias("invalid"),
         F.coalesce(F.datediff(F.to_date("received_at"), iso_date_or_null("service_date")) > late_after_days, F.lit(False)).alias("late"),
     )
-    return store_lines(counted, wh, checkpoint, table, compact_every).groupBy("window_start").agg(
-        F.count("*").alias("lines"), F.count_if("invalid").alias("invalid_status_lines"), F.count_if("late").alias("late_lines"),
-    ).orderBy("window_start")
+    hours = f"{table}_hours"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(spark, checkpoint, batch_id)
+        if tag in _applied_batches(wh, hours):
+            return
+        first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
+            return
+        known = wh.read(table, ARRIVED_SCHEMA).where(F.col("window_start").between(F.lit(first), F.lit(last))).select(*LINE)
+        fresh = batch.dropDuplicates(LINE).join(known, LINE, "left_anti")
+        # Sorted by hour, so that Parquet's statistics let a later batch skip other hours.
+        version = wh.stage(table, fresh.select(*ARRIVED_SCHEMA.fieldNames()).sortWithinPartitions("window_start"))
+        new = wh.read_version(table, version)
+        added = wh.stage(hours, new.groupBy("window_start").agg(
+            F.count("*").alias("lines"), F.count_if("invalid").alias("invalid_status_lines"), F.count_if("late").alias("late_lines")))
+        wh.commit([(table, version, "append", new.count()), (hours, added, "append", wh.read_version(hours, added).count())], note=tag)
+
+    _run(arrived, apply, checkpoint)
+    counts = ["lines", "invalid_status_lines", "late_lines"]
+    added = wh.read(hours, T.StructType([T.StructField("window_start", T.TimestampNTZType())] + [T.StructField(c, T.LongType()) for c in counts]))
+    return added.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in counts]).orderBy("window_start")
 
 
 # ------------------------------------------------------------ dispensing SLA
@@ -206,6 +237,13 @@ SLA_EVENT_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
 ])
+SLA_DAY_SCHEMA = T.StructType([
+    T.StructField("dispense_date", T.DateType()), T.StructField("delivery_method", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("late_deliveries", T.LongType()),
+])
+SETTLED_SCHEMA = T.StructType([T.StructField("dispense_id", T.StringType())])
+
+
 def _first_arrivals(events: DataFrame) -> DataFrame:
     """One row per dispense id: its earliest arriving line (grouped ``min_by``, combined map-side)."""
     order = F.struct(*[F.col(c) for c in ARRIVAL])
@@ -215,48 +253,49 @@ def _first_arrivals(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_sla(events: DataFrame, report_within_days: int = 31, late_after_days: int = 7) -> DataFrame:
-    """Per (dispense date, method) over first arrivals reported in time, with a final flag per day."""
-    horizon = events.agg(F.max("received_at")).scalar()
-    due = F.date_add("dispense_date", report_within_days).cast("timestamp_ntz")
-    on_time = events.where(F.col("dispense_date").isNotNull() & (F.col("received_at") < due))
-    return on_time.groupBy("dispense_date", "delivery_method").agg(
+def _daily_counts(events: DataFrame, report_within_days: int, late_after_days: int) -> DataFrame:
+    """Events reported in time, and late deliveries among them, per dispense date and method."""
+    in_time = F.col("received_at") < F.date_add("dispense_date", report_within_days).cast("timestamp_ntz")
+    return events.where(in_time).groupBy("dispense_date", "delivery_method").agg(
         F.count("*").alias("events"), F.count_if(F.col("days_to_deliver") > late_after_days).alias("late_deliveries")
-    ).select(
-        "dispense_date", "delivery_method", "events", "late_deliveries",
-        pct("late_deliveries", "events").alias("late_rate_pct"),
-        (F.date_add("dispense_date", report_within_days).cast("timestamp_ntz") <= horizon).alias("is_final"),
     )
 
 
 def dispensing_sla(
     spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str, table: str = "dispensing_sla",
-    report_within_days: int = 31, late_after_days: int = 7, compact_every: int = 16,
+    report_within_days: int = 31, late_after_days: int = 7,
 ) -> DataFrame:
     """Daily delivery performance per method over the first arriving line of each event.
 
-    Each micro-batch appends the first arrival of every dispense id it holds;
-    every ``compact_every`` parts the stored arrivals are reduced to one per id.
-    The daily table is derived from the reduced arrivals and stored with a mark
-    on the days that are final: those that arrivals have moved ``report_within_days`` past it.
+    Only events of open days are kept as rows (``<table>_open``). Once arrivals
+    are ``report_within_days`` past a day, no later line can count for it: its
+    counts go to ``<table>_final``, which is only ever added to, and its events
+    leave nothing but their ids (``<table>_settled``), so that an id sent again
+    doesn't count twice. A file that lands after its days are final still
+    adds its new events to them.
     """
     parsed = cleanse.parse_rows(lines, "dispensing_events").where(F.col("dispense_id").isNotNull())
-    events_table = f"{table}_events"
+    opened, final, settled = f"{table}_open", f"{table}_final", f"{table}_settled"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(spark, checkpoint, batch_id)
-        if tag in _applied_batches(wh, events_table):
+        if tag in _applied_batches(wh, opened):
             return
-        firsts = _first_arrivals(batch.select(*SLA_EVENT_SCHEMA.fieldNames()))
-        if len(wh.versions(events_table)) >= compact_every:
-            stored = wh.read(events_table, SLA_EVENT_SCHEMA).unionByName(firsts)
-            version, mode = wh.stage(events_table, _first_arrivals(stored)), "snapshot"
-        else:
-            version, mode = wh.stage(events_table, firsts), "append"
-        wh.commit([(events_table, version, mode, wh.read_version(events_table, version).count())], note=tag)
+        new = _first_arrivals(batch.select(*SLA_EVENT_SCHEMA.fieldNames())).join(wh.read(settled, SETTLED_SCHEMA), "dispense_id", "left_anti")
+        events = materialize(_first_arrivals(wh.read(opened, SLA_EVENT_SCHEMA).unionByName(new)), "sla_events")
+        newest = events.agg(F.max("received_at")).first()[0]
+        due = F.date_add("dispense_date", report_within_days).cast("timestamp_ntz")
+        is_open = F.coalesce((due > F.lit(newest).cast("timestamp_ntz")) & (F.col("received_at") < due), F.lit(False))
+        over = events.where(~is_open)
+        parts = [
+            (opened, events.where(is_open), "snapshot"), (settled, over.select("dispense_id"), "append"),
+            (final, _daily_counts(over, report_within_days, late_after_days), "append"),
+        ]
+        staged = [(name, wh.stage(name, rows), mode) for name, rows, mode in parts]
+        wh.commit([(name, version, mode, wh.read_version(name, version).count()) for name, version, mode in staged], note=tag)
 
     _run(parsed, apply, checkpoint)
-    events = _first_arrivals(wh.read(events_table, SLA_EVENT_SCHEMA))
-    wh.write(table, daily_sla(events, report_within_days, late_after_days))
-    daily = wh.read(table)
-    return daily.drop("is_final").orderBy("dispense_date", F.col("delivery_method").asc_nulls_last())
+    still_open = _daily_counts(wh.read(opened, SLA_EVENT_SCHEMA), report_within_days, late_after_days)
+    return wh.read(final, SLA_DAY_SCHEMA).unionByName(still_open).groupBy("dispense_date", "delivery_method").agg(
+        F.sum("events").alias("events"), F.sum("late_deliveries").alias("late_deliveries")
+    ).withColumn("late_rate_pct", pct("late_deliveries", "events")).orderBy("dispense_date", F.col("delivery_method").asc_nulls_last())
