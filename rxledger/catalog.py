@@ -4,7 +4,8 @@ A place is one of
 
 * a folder of raw tables, ``<folder>/<table>.parquet``;
 * ``csv:<folder>``, a folder of delivered CSV files, ``<folder>/<table>/<file>.csv``;
-* ``warehouse:<name>``, a named warehouse below the session's shared folder.
+* ``warehouse:<name>``, a named warehouse below the session's shared folder;
+* ``archived:<name>``, the same together with its archive of old claims.
 
 ``open_sources`` gives all of them the same interface, so every job that needs
 only cleansed tables runs on any. Each DataFrame is built once per object, so a
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from .model import LOAD_ORDER, TABLES
 from .operators import cleanse
+from .plans.archive import archived
 from .session import shared_dir
 from .sources.raw import bind_raw, read_csv_delivery, read_delivered
 from .sources.warehouse import Warehouse
@@ -69,16 +71,20 @@ class DeliveredFiles(Sources):
 class StoredTables(Sources):
     """The tables of a warehouse, which are cleansed already."""
 
-    def __init__(self, wh: Warehouse):
+    def __init__(self, wh: Warehouse, with_archive: bool = False):
         super().__init__(wh.spark, wh.root)
         self.warehouse = wh
+        self.with_archive = with_archive
 
     def delivered(self, table: str) -> DataFrame:
         raise ValueError(f"a warehouse holds no raw lines of {table}")
 
     def staged(self, table: str) -> DataFrame:
         spec = TABLES[table]
-        return self.warehouse.read(table, spec.stored_schema).select(*spec.column_names, F.lit(None).cast("string").alias(cleanse.REJECT))
+        rows = self.warehouse.read(table, spec.stored_schema)
+        if self.with_archive:
+            rows = rows.unionByName(self.warehouse.read(archived(table), spec.stored_schema))
+        return rows.select(*spec.column_names, F.lit(None).cast("string").alias(cleanse.REJECT))
 
 
 def named_warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -88,6 +94,6 @@ def named_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def open_sources(spark: SparkSession, place: str) -> Sources:
     kind, _, rest = place.partition(":")
-    if kind == "warehouse":
-        return StoredTables(named_warehouse(spark, rest))
+    if kind in ("warehouse", "archived"):
+        return StoredTables(named_warehouse(spark, rest), with_archive=kind == "archived")
     return DeliveredFiles(spark, rest) if kind == "csv" else Sources(spark, place)

@@ -9,17 +9,18 @@ command line with ``python -m rxledger <job> <folder>``.
 
 from __future__ import annotations
 
+import secrets
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .catalog import Sources, named_warehouse, open_sources
+from .catalog import Sources, StoredTables, named_warehouse, open_sources
 from .model import LOAD_ORDER, TABLES
 from .operators import approx, cleanse, dispensing, feed, history, integrity
 from .plans import dashboard as dash
-from .plans import etl, lasting, reports, risk, suites, totals
+from .plans import archive, etl, images, lasting, reports, risk, sharing, suites, totals
 from .sources import exports
 from .session import materialize_all, run_dir
 from .sources.raw import typed_claims
@@ -465,9 +466,24 @@ def claims_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF) -> Data
     )
     wh = _warehouse(spark, "warehouse")
     wh.write("audit_log", initial, mode="append")
-    first_max = int(wh.read("audit_log").agg(F.max("log_id")).first()[0] or LAST_LOG_ID)
-    etl.delta_merge(wh, src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, first_max)
-    return history.replay(wh.read("audit_log"), history.ts(at))
+    images.take_image(wh, history.replay(wh.read("audit_log"), history.ts(T0)), T0)
+    etl.delta_merge(wh, src.clean("claims"), src.clean("claims_delta"), T0, AS_OF, CHANGED_BY, etl.last_log_id(wh))
+    return images.claims_at(wh, at)
+
+
+def claims_archive(spark: SparkSession, folder: str, keep_from: date = date(2022, 1, 1)) -> DataFrame:
+    """Moves claims from before ``keep_from`` and their events into the warehouse's archive; counts what moved and what stayed.
+
+    A named warehouse (``warehouse:<name>``) is archived in place; other places are loaded into a new one first.
+    """
+    src = open_sources(spark, folder)
+    if isinstance(src, StoredTables):
+        wh = src.warehouse
+    else:
+        wh = _warehouse(spark, "warehouse")
+        for table in ("claims", "dispensing_events"):
+            wh.write(table, history.apply_defaults(src.clean(table), TABLES[table], history.ts(T0)))
+    return archive.archive_claims(wh, keep_from, AS_OF, CHANGED_BY)
 
 
 def claims_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -581,3 +597,24 @@ def payer_denial_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly claims and denial rate per payer."""
     s = open_sources(spark, folder)
     return reports.payer_denial_trend(s.clean("claims"), s.clean("payers"))
+
+
+def concurrent_therapies(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients supplied with two drugs of one therapy area at the same time."""
+    s = open_sources(spark, folder)
+    return reports.concurrent_therapies(s.clean("claims"), s.clean("drugs"))
+
+
+def paid_completion_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """What each service month will have cost once its late claims are in."""
+    return reports.paid_completion_estimate(open_sources(spark, folder).staged("claims").where(F.col(cleanse.REJECT).isNull()))
+
+
+def deidentified_claims(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Writes a copy of the claims for research to its own table.
+
+    Give the same ``secret`` to each run whose patient codes must agree; without one, codes hold for this copy only.
+    """
+    wh = _warehouse(spark, "research")
+    wh.write("deidentified_claims", sharing.deidentified_claims(_wide(open_sources(spark, folder)), secret or secrets.token_bytes(32)))
+    return wh.read("deidentified_claims")

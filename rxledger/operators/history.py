@@ -190,18 +190,21 @@ def delete_audit(
     """
     keys = ids.select(key).where(F.col(key).isNotNull()).distinct()
     survivors = claims.join(keys, key, "left_anti")
-    deleted = claims.join(keys, key, "left_semi")
-    audit = deleted.select(
+    return survivors, deletions(claims.join(keys, key, "left_semi"), key, as_of, changed_by, last_log_id, table_name)
+
+
+def deletions(rows: DataFrame, key: str, as_of: Column, changed_by: str, last_log_id: int, table_name: str = "claims") -> DataFrame:
+    """One DELETE audit row with the old image for each of ``rows``."""
+    return rows.select(
         log_ids(last_log_id).alias("log_id"),
         F.lit(table_name).alias("table_name"),
         F.col(key).cast("string").alias("record_id"),
         F.lit("DELETE").alias("action"),
         F.lit(changed_by).alias("changed_by"),
         as_of.alias("changed_at"),
-        image(claims.columns).alias("old_values"),
+        image(rows.columns).alias("old_values"),
         F.lit(None).cast("string").alias("new_values"),
     )
-    return survivors, audit
 
 
 def replay(audit: DataFrame, as_of: Column, image_schema: T.StructType = CLAIM_IMAGE_SCHEMA) -> DataFrame:

@@ -11,6 +11,8 @@ already-aggregated rows (one per group), never over claim rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -313,3 +315,48 @@ def enrolment_at_service(claims: DataFrame, enrolments: DataFrame) -> DataFrame:
         & (F.col("until").isNull() | (F.col("service_date") < F.col("until")))
     )
     return claims.select("claim_id", "patient_id", "service_date").join(periods, held, "left").drop("enrolled", "until")
+
+
+def concurrent_therapies(claims: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Patients supplied with two drugs of one therapy area on the same days, one row per pair of drugs.
+
+    Each drug's claims are merged into spells without a gap first. A patient
+    then has a few rows per drug, and overlaps of two drugs' spells share no day.
+    """
+    areas = drugs.where(F.col("therapy_area").isNotNull()).select("drug_id", "therapy_area")
+    spells = therapy_episodes(claims, max_gap_days=0).join(areas, "drug_id")
+    side = lambda s: spells.select("patient_id", "therapy_area", *[F.col(c).alias(f"{c}_{s}") for c in ("drug_id", "start_date", "end_date")])
+    both = side("a").join(side("b"), ["patient_id", "therapy_area"]).where(
+        "drug_id_a < drug_id_b and start_date_a <= end_date_b and start_date_b <= end_date_a")
+    first, last = F.greatest("start_date_a", "start_date_b"), F.least("end_date_a", "end_date_b")
+    return both.groupBy("patient_id", F.col("drug_id_a").alias("drug_a"), F.col("drug_id_b").alias("drug_b"), "therapy_area").agg(
+        F.min(first).alias("first_day"), F.max(last).alias("last_day"), F.sum(F.datediff(last, first) + 1).alias("overlap_days"))
+
+
+def paid_completion_estimate(claims: DataFrame, last_month: date = date(2024, 12, 1)) -> DataFrame:
+    """Paid amount per service month so far, and what it will come to once its late claims are in.
+
+    ``claims`` carry ``received_at``. How much earlier months grew from one month
+    of delay to the next is applied to the months that have yet to grow (the
+    chain-ladder method). After the first grouping there is one row per service
+    month and delay.
+    """
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    last = last_month.year * 12 + last_month.month
+    service, received = number("service_date"), number("received_at")
+    cells = claims.where((service <= last) & (received <= last)).groupBy(
+        F.trunc("service_date", "month").alias("month"), F.greatest(received - service, F.lit(0)).alias("delay")
+    ).agg(F.sum(F.coalesce("paid_amount_usd", F.lit(0).cast("decimal(10,2)"))).alias("paid"))
+    months = cells.select("month", (F.lit(last) - number("month")).alias("age")).distinct()
+    by_delay = Window.partitionBy("month").orderBy("delay")
+    grown = months.withColumn("delay", F.explode(F.sequence(F.lit(0), "age"))).join(cells, ["month", "delay"], "left").withColumn(
+        "so_far", F.coalesce(F.sum("paid").over(by_delay), F.lit(0)).cast("decimal(20,2)")
+    ).withColumn("next", F.lead("so_far").over(by_delay))
+    total = lambda c: F.sum(c).cast("double")
+    factors = grown.where("delay < age").groupBy(F.col("delay").alias("from_delay")).agg(
+        F.when(total("so_far") == 0, 1.0).otherwise(total("next") / total("so_far")).alias("factor"))
+    # One row for each month of delay reaches the window.
+    growth = factors.select("from_delay", F.product("factor").over(Window.orderBy(F.desc("from_delay"))).alias("growth"))
+    return grown.where("delay = age").join(growth, F.col("age") == F.col("from_delay"), "left").select(
+        "month", F.col("so_far").alias("paid_so_far"), (F.col("so_far").cast("double") * F.coalesce("growth", F.lit(1.0))).alias("expected_paid"),
+    ).orderBy("month")

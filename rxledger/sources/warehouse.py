@@ -90,6 +90,14 @@ class Warehouse:
         counts = self.read_version(table, version).groupBy("bucket").count().collect()
         return [(table, f"{version}/bucket={b}", "bucket", n) for b, n in counts]
 
+    def stage_whole(self, table: str, df: DataFrame, key: str) -> list[tuple[str, str, str, int]]:
+        """Writes ``df`` to replace the whole table, in buckets if the table has them; returns the entries to commit."""
+        if any("bucket=" in v for v in self.versions(table)):
+            # The empty snapshot ends the buckets that get no rows.
+            return [(table, self.stage(table, df.limit(0)), "snapshot", 0), *self.stage_buckets(table, df, key)]
+        version = self.stage(table, df)
+        return [(table, version, "snapshot", self.read_version(table, version).count())]
+
     def read_version(self, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}/{version}")
 
@@ -107,11 +115,14 @@ class Warehouse:
 
     def read(self, table: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The current table, or only some buckets of it."""
-        versions = [v for v in self.versions(table) if buckets is None or int(v.rpartition("=")[2]) in buckets]
+        versions = [v for v in self.versions(table) if buckets is None or "bucket=" not in v or int(v.rpartition("=")[2]) in buckets]
         if not versions:
             if schema is None:
                 raise KeyError(f"table {table} has no committed version")
             return self.spark.createDataFrame([], schema)
+        return self.read_versions(table, versions, schema)
+
+    def read_versions(self, table: str, versions: list[str], schema: T.StructType | None = None) -> DataFrame:
         paths = [f"{self.root}/{table}/{v}" for v in versions]
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
