@@ -54,8 +54,14 @@ def unframed(record: bytes) -> bytes:
     return payload
 
 
+def opened_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there; Hadoop's names for S3 addresses are understood."""
+    kind, colon, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(f"s3{colon}{rest}" if kind in ("s3a", "s3n") else folder)
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = opened_store(folder)
     store.create_dir(base)
     width = 2 if max(tokenizer(path, False).get_vocab_size() - 1, end_id) < 1 << 16 else 4
     name, out, offset, before = f"{uuid.uuid4().hex}.rec", None, 0, 0
@@ -101,7 +107,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """
 
     def run(batches):
-        store, base = fs.FileSystem.from_uri(f"{folder}/records")
+        store, base = opened_store(f"{folder}/records")
         source, opened = None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

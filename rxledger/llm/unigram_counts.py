@@ -5,7 +5,8 @@ tokens so that the sum of their scores is highest. The distinct pre-tokens of a
 slice form a trie. The best score of a prefix is computed once, from those of
 its own prefixes, for all pre-tokens that begin with it; the end of each
 pre-token holds its number of tokens. All prefixes of one length are handled
-together.
+together. Pre-tokens of more than ``LONG`` bytes, such as text without spaces,
+share little: each takes the same steps on its own.
 
 The vocabulary has no scores of its own. A token's score is the logarithm of
 1 / (id + 3), as frequencies fall with the rank and ids are ordered by it.
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from rxledger.llm.subwords import byte_table, pieces, vocabulary_path
 from rxledger.llm.words import mixed, slices, text_bytes
 
+#: Bytes of a pre-token from which it is counted on its own, and places of it that are looked up at once.
+LONG, PLACES = 1024, 1 << 14
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,12 +61,42 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(*byte_table(path))
 
 
+def long_count(data: np.ndarray, words: Vocabulary) -> int:
+    """The number of tokens of one long pre-token, by the same rule as ``trie_counts``."""
+    longest, steps = int(words.lengths[-1]), words.lengths
+    best, count, base = [0.0], [0], 0
+    hashed = np.zeros(1, np.uint64)
+    for first in range(0, data.size, PLACES):
+        part = data[first : first + PLACES].astype(np.uint64) + np.uint64(1)
+        # The running hash of all prefixes at once: each byte is brought to the power of the part's end, and back.
+        up = np.cumprod(np.full(part.size, _BASE), dtype=np.uint64)
+        down = np.cumprod(np.full(part.size, pow(int(_BASE), -1, 1 << 64), np.uint64), dtype=np.uint64)
+        hashed = np.append(hashed[-longest - 1 :], up * (hashed[-1] + (part * down).cumsum(dtype=np.uint64)))
+        ends = np.arange(hashed.size - part.size, hashed.size)[:, None]
+        starts = ends - steps
+        score = words.scores(hashed[ends] - hashed[np.maximum(starts, 0)] * words.power[steps])
+        at, which = np.nonzero(np.isfinite(score) & (starts >= 0))
+        cut = max(0, len(best) - longest - 1)
+        best, count, base = best[cut:], count[cut:], len(best) - cut
+        best += [-np.inf] * part.size
+        count += [0] * part.size
+        for end, step, own in zip((at + base).tolist(), steps[which].tolist(), score[at, which].tolist()):
+            total = best[end - step] + own
+            if total > best[end]:
+                best[end], count[end] = total, count[end - step] + 1
+    return count[-1]
+
+
 def trie_counts(distinct: pa.Array, words: Vocabulary) -> np.ndarray:
     """The number of tokens of each distinct pre-token; of equal scores the one with the shorter last token counts."""
     order = np.asarray(pc.sort_indices(distinct.cast(pa.large_binary())))
     data, at = text_bytes(distinct)
     begin, length = at[:-1][order], np.diff(at)[order]
     result = np.zeros(order.size, np.int64)
+    short = length <= LONG
+    for k in np.flatnonzero(~short):
+        result[order[k]] = long_count(data[begin[k] : begin[k] + length[k]], words)
+    order, begin, length = order[short], begin[short], length[short]
     room = 1 + int(length.sum())
     best, hashed, count = np.zeros(room), np.zeros(room, np.uint64), np.zeros(room, np.int64)
     alive, own = np.arange(order.size), np.zeros(order.size, np.int64)
