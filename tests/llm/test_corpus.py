@@ -219,7 +219,7 @@ def test_trie_counts_equal_the_best_cut_of_each_word():
     path = subwords.vocabulary_path()
     table, at = subwords.byte_table(path)
     score = {table[a:b].tobytes(): -math.log(i + 3) for i, (a, b) in enumerate(zip(at, at[1:]))}
-    words = [" the", " therefore", " there", "é中", " xqzj", " ", "\n\nthe", "a" * 300]
+    words = [" the", " therefore", " there", "é中", " xqzj", " ", "\n\nthe", "a" * 300, "therefore中" * 400]
     for word, n in zip(words, unigram_counts.trie_counts(pa.array(words), unigram_counts.vocabulary(path))):
         raw = word.encode()
         best = [(0.0, 0)]
