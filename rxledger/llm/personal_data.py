@@ -1,12 +1,14 @@
 """Personal data in texts: fixed formats, and identifiers found by the words around them.
 
-E-mail and IP addresses, card and phone numbers are found by their form. These
+E-mail and IP addresses, card and phone numbers are found by their form, secrets
+such as access tokens by their form and the name they are assigned to. These
 seeds show which words stand next to each kind of identifier. Spark scores the
 graph of contexts and candidates in turns: a context is trusted as far as the
 candidates in it are known, and a candidate is believed as far as its contexts
 are trusted. So identifiers are found although their own form says too little,
 such as a card number with a wrong digit or a spelled-out e-mail address. A
-context is two words on a side, or the one word of a label such as ``Phone:``.
+context is two words on a side, or the one word of a label such as ``Phone:`` or
+``pin = "``. A secret seen once is known wherever it stands, whatever is beside it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from rxledger.llm.words import slices, text_bytes
 from rxledger.session import materialize
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds that are known by their form alone.
+FORMS, SECRET = KINDS[:4], 4
 #: Least belief in a found number, least different seeds in one of its contexts, and rounds of scoring.
 LEAST_BELIEF, LEAST_SEEDS, ROUNDS = 0.8, 5, 3
 
@@ -36,14 +40,19 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"\([0-9]{1,5}\)(?:[\x20.-]?[0-9]){4,}|[0-9](?:[\x20.-]?[0-9]){5,}")
 #: Loose shapes of e-mail addresses, IP addresses and account ids, each after what a text must hold to have any.
 LOOSE = (
-    (0, "@", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@\w(?:[\w.-]*\w)?")),
-    (0, " dot ", re.compile(r"(?<!\w)(?:\w{1,64} dot ){0,4}\w{1,64} at \w{1,64}(?: dot \w{1,64})+", re.I)),
+    (0, "@", re.compile(r"(?<![\w.%+-])[\w.%+-]+@\w(?:[\w.-]*\w)?")),
+    (0, " dot ", re.compile(r"(?<!\w)(?<!\w dot )(?:\w+ dot )*\w+ at \w+(?: dot \w+)+", re.I)),
     (1, ":", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")),
-    (2, "", re.compile(r"(?<![\w-])(?=[A-Za-z-]{0,24}[0-9])(?=[0-9-]{0,24}[A-Za-z])[A-Za-z0-9-]{6,40}(?![\w-])")),
+    (2, "", re.compile(r"(?<![\w-])(?=[A-Za-z-]*[0-9])(?=[0-9-]*[A-Za-z])[A-Za-z0-9-]{6,}(?![\w-])")),
+    (SECRET, "", re.compile(r"(?<![\w+/.~-])(?=[A-Za-z_+/.~-]*[0-9])(?=[0-9_+/.~-]*[A-Za-z])[\w+/.~-]{7,}[\w+/]=*", re.A)),
 )
-LABEL = re.compile(r"(\w+)\s?[:#=]\s*$")
-#: Characters beside an identifier that are searched for context words.
-BESIDE = 48
+#: Names that secrets are assigned to, and the form of a random value: 16 characters or more, letters and digits.
+ASSIGNED = re.compile(
+    r"""(?:key|token|secret|password|passwd|pwd|credentials?)["']?\s?[:=]\s?["']?"""
+    r"(?P<value>(?=[A-Za-z_+/.~-]*[0-9])(?=[0-9_+/.~-]*[A-Za-z])[\w+/.~-]{15,}[\w+/]=*)", re.I | re.A)
+WORD = re.compile(r"\w+")
+#: What stands between a label and its value.
+LABEL = re.compile(r"""["']?\s?[:#=]\s*["']?""")
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
 MENTION = pa.struct([*SPAN, ("value", pa.string()), ("context", pa.list_(pa.string()))])
@@ -81,13 +90,25 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _mention(text: str, kind: int, begin: int, end: int) -> tuple:
-    ahead = text[max(0, begin - BESIDE) : begin].lower()
-    left, label = re.findall(r"\w+", ahead)[-2:], LABEL.search(ahead)
-    right = re.findall(r"\w+", text[end : end + BESIDE].lower())[:2]
-    context = ["<" + " ".join(left)] * (len(left) == 2) + [">" + " ".join(right)] * (len(right) == 2)
-    context += [f":{label[1]}"] if label else []
-    return kind, begin, end, text[begin:end], context
+def secrets(text: str) -> list[tuple[int, int, int]]:
+    """Random values assigned to the name of a secret: (kind, start, end), by start."""
+    return [(SECRET, *m.span("value")) for m in ASSIGNED.finditer(text)]
+
+
+def _mentions(text: str, found: list[tuple[int, int, int]]) -> list[tuple]:
+    """Each span with its value and contexts, made of the whole words beside it."""
+    if not found:
+        return []
+    at = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+    ahead = np.searchsorted(at[:, 1], [begin for _, begin, _ in found], "right").tolist()
+    after = np.searchsorted(at[:, 0], [end for _, _, end in found]).tolist()
+    rows = []
+    for (kind, begin, end), k, n in zip(found, ahead, after):
+        left, right = ([text[a:b].lower() for a, b in at[x:y].tolist()] for x, y in ((max(0, k - 2), k), (n, n + 2)))
+        context = ["<" + " ".join(left)] * (len(left) == 2) + [">" + " ".join(right)] * (len(right) == 2)
+        context += [f":{left[-1]}"] if left and LABEL.fullmatch(text, at[k - 1, 1], begin) else []
+        rows.append((kind, begin, end, text[begin:end], context))
+    return rows
 
 
 def _candidates(text: str) -> list[tuple[int, int, int]]:
@@ -99,6 +120,15 @@ def _candidates(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda c: c[1:])
 
 
+def _apart(candidates: list[tuple[int, int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The candidates that share no character with what is known."""
+    begins = np.array(sorted(b for _, b, _ in known), np.int64)
+    ends = np.array(sorted(e for _, _, e in known), np.int64)
+    begun = np.searchsorted(begins, [e for _, _, e in candidates])
+    over = np.searchsorted(ends, [b for _, b, _ in candidates], "right")
+    return [c for c, n, m in zip(candidates, begun.tolist(), over.tolist()) if n == m]
+
+
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     marks = np.isin(np.arange(256), list(b"@:0123456789"))
     for batch in slices(batches):
@@ -109,14 +139,8 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in np.flatnonzero(some).tolist():
             text = batch.column("text")[row].as_py()
             base[row] = spans(text)
-            taken = sorted((b, e) for _, b, e in base[row])
-            mentions[row] = [_mention(text, *s) for s in base[row]]
-            k = 0
-            for shape, begin, end in _candidates(text):
-                while k < len(taken) and taken[k][1] <= begin:
-                    k += 1
-                if k == len(taken) or taken[k][0] >= end:
-                    mentions[row].append(_mention(text, shape, begin, end))
+            known = base[row] + secrets(text)
+            mentions[row] = _mentions(text, known + _apart(_candidates(text), known))
         as_rows = lambda rows, kind: pa.array([[dict(zip(kind.names, x)) for x in r] for r in rows], pa.list_(kind))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_rows(base, SPAN), as_rows(mentions, MENTION)], ["doc_id", "base", "mentions"])
 
@@ -133,6 +157,7 @@ def discover(extracted: DataFrame) -> DataFrame:
 
     ``extracted`` is read more than once and should be stored. Each different
     value counts once for a context, however many copies of a text hold it.
+    Secrets are among the spans, as they are no known form.
     """
     mentions = extracted.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
     links = mentions.select(F.explode("context").alias("context"), F.xxhash64("value").alias("value"), "kind").distinct()
@@ -150,7 +175,9 @@ def discover(extracted: DataFrame) -> DataFrame:
         beside = 1 - F.exp(F.sum(F.when(label, 0.0).otherwise(F.log1p(-F.least("trust", F.lit(0.999))))))
         belief = trust.groupBy("value", "kind").agg(F.greatest(beside, F.max(F.when(label, F.col("trust")))).alias("belief"))
     best = belief.where(F.col("belief") >= LEAST_BELIEF).groupBy("value").agg(F.max_by("kind", F.struct("belief", -F.col("kind"))).alias("as_kind"))
-    hidden = mentions.where("kind < 0").withColumn("hashed", F.xxhash64("value")).join(best.withColumnRenamed("value", "hashed"), "hashed")
+    secret = links.where(F.col("kind") == SECRET).select("value", F.lit(SECRET).alias("as_kind")).distinct()
+    best = secret.union(best.join(secret, "value", "left_anti"))
+    hidden = mentions.where(f"kind < 0 or kind = {SECRET}").withColumn("hashed", F.xxhash64("value")).join(best.withColumnRenamed("value", "hashed"), "hashed")
     return hidden.groupBy("doc_id").agg(F.collect_set(F.struct(F.col("as_kind").alias("kind"), "start", "end")).alias("found"))
 
 
@@ -172,11 +199,11 @@ def listed(column: str) -> F.Column:
 
 
 def span_report(docs: DataFrame) -> DataFrame:
-    """Counts of identifiers of known form, a digest of their spans, and the text of all spans."""
+    """Counts of identifiers of known form, a digest of their spans, the text of all spans, and the count of the others."""
     found = find(docs)
-    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(FORMS)]
     both = found.withColumn("every", F.concat("base", "found"))
-    return both.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("every").alias("spans"))
+    return both.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("every").alias("spans"), F.size("found").cast("long").alias("n_by_context"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
