@@ -7,7 +7,9 @@ sets. Documents that agree on all registers of a band become candidates; the
 likelihood of both sketches drops pairs that are clearly less alike than asked
 for; the full sets decide about the rest.
 
-Only documents with different sets are compared. In each bucket everyone is
+Only documents with different sets are compared, and only sets so large that
+one shingle more or less leaves them alike enough: so very many short texts that
+share a shingle are never paired. In each bucket everyone is
 first held against the smallest id. That connects most groups at the cost of a
 link for each document. Buckets whose documents are still apart can hold many
 that are almost alike enough; there a pair is only looked at if it shares one of
@@ -184,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> Data
     """
     sketches = materialize(sketch(docs), "near_duplicates/sketches")
     first = materialize(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "near_duplicates/sets")
-    different = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    different = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where(F.col("n_shingles") * (100 - percent) >= percent)
     band = f"transform(sequence(0, {BANDS - 1}), k -> xxhash64(k, substring(sketch, k * {BAND_SIZE} + 1, {BAND_SIZE})))"
     entries = different.select("doc_id", F.explode(F.expr(band)).alias("bucket"))
     leads = entries.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -95,6 +95,20 @@ def test_copies_a_little_less_alike_are_dropped_but_not_reported(spark):
     assert {r.doc_id for r in near_duplicates.keep_first(rows).collect()} == {1, 3}
 
 
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_short_texts_are_linked_as_their_whole_sets_are(spark, percent):
+    said = "a b c d e f g h i j k l m n".split()
+    rows = list(enumerate(" ".join(said[:n]) for n in [*range(1, 15), 7]))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()}
+    size = [max(1, len(t.split()) - 4) for _, t in rows]
+    expected = {}
+    for k, n in enumerate(size[:-1]):
+        # Each text continues the one before, which holds all but its last shingle.
+        linked = k >= 5 and 100 * (n - 1) >= percent * n
+        expected[k] = expected[k - 1] if linked else k
+    assert found == {**expected, 14: expected[6]}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.id: r.component for r in components.components(spark.createDataFrame(links, "x long, y long")).collect()}
