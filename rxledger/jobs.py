@@ -605,6 +605,12 @@ def concurrent_therapies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.concurrent_therapies(s.clean("claims"), s.clean("drugs"))
 
 
+def therapy_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which drug of the same therapy area each drug's new patients left."""
+    s = open_sources(spark, folder)
+    return reports.therapy_switches(s.clean("claims"), s.clean("drugs"))
+
+
 def paid_completion_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """What each service month will have cost once its late claims are in."""
     return reports.paid_completion_estimate(open_sources(spark, folder).staged("claims").where(F.col(cleanse.REJECT).isNull()))

@@ -333,6 +333,32 @@ def concurrent_therapies(claims: DataFrame, drugs: DataFrame) -> DataFrame:
         F.min(first).alias("first_day"), F.max(last).alias("last_day"), F.sum(F.datediff(last, first) + 1).alias("overlap_days"))
 
 
+def therapy_switches(claims: DataFrame, drugs: DataFrame, within_days: int = 60) -> DataFrame:
+    """Where each drug's new patients come from: one row per drug and the drug of its therapy area they left.
+
+    A patient is new to a drug with its first approved claim. They left the drug
+    that they had last filled before that day and never filled again, the
+    smaller id if there are two. ``from_drug_id`` is null if there is none, or if its
+    supply had ended more than ``within_days`` days before. Claims are reduced to one row per
+    patient and drug before the window.
+    """
+    areas = drugs.where(F.col("therapy_area").isNotNull()).select("drug_id", "therapy_area")
+    supplied = claims.where(status_is(APPROVED)).dropna(subset=["patient_id", "service_date"])
+    taken = supplied.groupBy("patient_id", "drug_id").agg(
+        F.min("service_date").alias("first_fill"), F.max("service_date").alias("last_fill"),
+        F.max(F.date_add("service_date", F.col("days_supply").cast("int") - 1)).alias("supplied_to"),
+    ).join(areas, "drug_id")
+    change = lambda day, stops: F.struct(F.col(day).alias("day"), F.lit(stops).alias("stops"))
+    changes = taken.withColumn("change", F.explode(F.array(change("first_fill", False), change("last_fill", True))))
+    # A stop on the day of a start comes after it, so it is no reason for the start.
+    earlier = Window.partitionBy("patient_id", "therapy_area").orderBy("change", F.desc("drug_id")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.last(F.when(F.col("change.stops"), F.struct("drug_id", "supplied_to")), ignorenulls=True).over(earlier)
+    starts = changes.withColumn("left", left).where(~F.col("change.stops"))
+    recent = F.datediff("first_fill", "left.supplied_to") <= within_days
+    sources = starts.groupBy("therapy_area", "drug_id", F.when(recent, F.col("left.drug_id")).alias("from_drug_id")).agg(F.count("*").alias("patients"))
+    return sources.withColumn("pct_of_new_patients", pct("patients", F.sum("patients").over(Window.partitionBy("drug_id"))))
+
+
 def paid_completion_estimate(claims: DataFrame, last_month: date = date(2024, 12, 1)) -> DataFrame:
     """Paid amount per service month so far, and what it will come to once its late claims are in.
 

@@ -173,3 +173,23 @@ def test_episodes_join_overlaps_and_split_at_long_gaps(spark):
     rows = reports.therapy_episodes(claims).orderBy("start_date").collect()
     found = [((r.start_date - day).days, (r.end_date - day).days, r.claims, r.covered_days) for r in rows]
     assert found == [(0, 109, 4, 80), (141, 170, 1, 30)]
+
+
+def test_new_patients_come_from_the_drug_they_left_last(spark):
+    day = dt.date(2023, 1, 1)
+    fills = {
+        "switches": [("A", 0), ("A", 30), ("B", 60)],
+        "adds": [("A", 0), ("B", 30), ("A", 40)],
+        "pauses": [("A", 0), ("B", 90)],
+        "same day": [("A", 0), ("C", 0), ("B", 20)],
+        "starts both": [("A", 0), ("B", 0)],
+        "other area": [("O", 0), ("B", 5)],
+        None: [("A", 0), ("B", 30)],
+    }
+    rows = [(patient, drug, n) for patient, own in fills.items() for drug, n in own]
+    claims = clean(spark, "claims", [
+        claim(k, patient_id=patient, drug_id=drug, service_date=day + dt.timedelta(n), days_supply=30) for k, (patient, drug, n) in enumerate(rows)])
+    drugs = clean(spark, "drugs", [{"drug_id": "A"}, {"drug_id": "B"}, {"drug_id": "C"}, {"drug_id": "O", "therapy_area": "Other"}])
+    found = {(r.drug_id, r.from_drug_id): (r.patients, r.pct_of_new_patients) for r in reports.therapy_switches(claims, drugs).collect()}
+    # The pause of 61 days after the last supplied day is too long.
+    assert found == {("A", None): (5, 100.0), ("C", None): (1, 100.0), ("O", None): (1, 100.0), ("B", "A"): (2, 33.33), ("B", None): (4, 66.67)}
