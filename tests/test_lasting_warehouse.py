@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxledger import jobs
 from rxledger.catalog import named_warehouse, open_sources
 from rxledger.model import TABLES
-from rxledger.operators import cleanse
+from rxledger.operators import cleanse, history
 from rxledger.plans import dashboard, lasting, totals
 
 FIRST, LATER = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -78,6 +78,14 @@ def test_later_loads_update_the_same_warehouse_and_can_be_repeated(spark, loaded
     assert jobs.load_gate(spark, f"warehouse:{root}").where("not accepted").isEmpty()
 
 
+def test_a_first_load_joins_its_rows_with_no_stored_ones(spark, loaded):
+    spec, batch = TABLES["claims"], loaded[0].read("claims").select(*TABLES["claims"].column_names)
+    stored = named_warehouse(spark, "never_loaded").read("claims", spec.stored_schema)
+    merged = history.upsert(stored, batch, spec.key, as_of=history.ts(LATER))
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert merged.count() == batch.count() and merged.where(F.col("created_at") != F.lit(LATER)).isEmpty()
+
+
 def test_a_small_batch_rewrites_only_its_buckets(spark, loaded):
     root = loaded[0].root.rsplit("/", 1)[1]
     lasting.load(named_warehouse(spark, root), {"claims": _staged(spark, "claims", [_claim(f"CB{k}") for k in range(100)])}, LATER)
