@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from rxledger.llm import (
-    byte_bpe, chat_format, components, language_scores, near_duplicates, personal_data, quality_rules, sharding,
+    attention_model, byte_bpe, chat_format, components, language_scores, near_duplicates, personal_data, quality_rules, sharding,
     string_tiling, subwords, token_records, unigram_counts,
 )
 
@@ -250,6 +250,41 @@ def test_attention_model_beats_word_counts_on_held_out_texts(spark, docs):
     assert language_scores.language_scores(docs).count() == docs.count()
 
 
+def test_words_that_follow_from_their_context_are_nearly_certain(spark):
+    cycle = "time people water house school music river light paper stone green table".split()
+    rows = [(k, " ".join((cycle * 12)[k % 12 : k % 12 + 120])) for k in range(3000)]
+    found = language_scores.language_scores(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert found and np.mean([r.score / r.n_tokens for r in found]) > math.log10(0.7)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 50, 400).astype(float)
+    classes = attention_model.Classes(counts, counts[::-1], rng.random((400, 8), np.float32))
+    weights = {k: v + rng.normal(0, 0.3, v.shape).astype(np.float32) for k, v in attention_model.start(classes).items()}
+    before = np.tile(rng.integers(0, 400, 60), (400, 1))
+    ids = np.tile(rng.integers(0, 400, 60), (400, 1))
+    ids[:, -1] = np.arange(400)
+    found = attention_model.log_probabilities(weights, classes, before.ravel(), ids.ravel(), np.arange(401) * 60).reshape(400, 60)[:, -1]
+    assert np.sum(np.exp(found) * counts / np.maximum(classes.mass[classes.of], 1)) == pytest.approx(1, abs=1e-3)
+
+
+def test_attention_gradient_equals_differences_of_the_loss():
+    rng = np.random.default_rng(6)
+    counts = rng.integers(1, 50, 400).astype(float)
+    classes = attention_model.Classes(counts, counts, rng.random((400, 8), np.float32))
+    weights = {k: v + rng.normal(0, 0.3, v.shape).astype(np.float32) for k, v in attention_model.start(classes).items()}
+    before, ids, at = rng.integers(0, 400, 90), rng.integers(0, 400, 90), np.array([0, 7, 7, 90])
+    place, valid = attention_model.windows(at)
+    place = np.clip(place, 0, 89)
+    slope = attention_model.gradient(weights, classes.input[before][place], valid, classes.of[ids][place])
+    loss = lambda w: -attention_model.log_probabilities(w, classes, before, ids, at).mean()
+    for name, own in slope.items():
+        step = (own / np.linalg.norm(own)).astype(np.float32) * np.float32(0.01)
+        change = loss(weights | {name: weights[name] + step}) - loss(weights | {name: weights[name] - step})
+        assert change / 0.02 == pytest.approx(np.linalg.norm(own), rel=0.03), name
+
+
 def test_attention_model_trains_on_every_word(texts, monkeypatch):
     monkeypatch.setattr(language_scores, "PORTION_BYTES", 20_000)
     path = subwords.vocabulary_path()
